@@ -24,17 +24,20 @@ def request_keys(requests: DataFrame, config: ErasureConfig = DEFAULT_CONFIG,
 
 
 def match_pairs(table: DataFrame, requests: DataFrame, config: ErasureConfig = DEFAULT_CONFIG,
-                request_columns=(), record_columns=None, max_broadcast: int | None = None) -> DataFrame:
+                request_columns=(), record_columns=None, max_broadcast: int | None = None,
+                size_checked: bool = False) -> DataFrame:
     """One row per (request, record) pair with equal identifiers.
 
     Many-to-many: m requests and n records of one subject give m x n rows.
     Output: the record's ``record_columns`` (all by default), the request id
-    and ``request_columns`` of the request.
+    and ``request_columns`` of the request.  With ``size_checked`` the caller
+    has already decided whether ``requests`` is broadcast.
     """
     keys = (request_keys(requests, config, extra=request_columns)
             .filter(F.col("json_ssn").isNotNull()))
-    bound = config.broadcast_rows if max_broadcast is None else max_broadcast
-    keys = broadcast_if_small(keys, bound)
+    if not size_checked:
+        bound = config.broadcast_rows if max_broadcast is None else max_broadcast
+        keys = broadcast_if_small(keys, bound)
     record_columns = list(table.columns) if record_columns is None else list(record_columns)
     joined = table.join(keys, F.col(config.subject) == F.col("json_ssn"), "inner")
     return joined.select(*[table[c] for c in record_columns], config.request_id, *request_columns)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from redacta import workspace
 from redacta.config import DEFAULT_CONFIG, ErasureConfig
 from redacta.operators.joins import broadcast_if_small
-from redacta.sources.tables import bucket_of
+from redacta.sources.tables import bucket_of, with_table_buckets
 
 
 def latest_per_key(updates: DataFrame, keys, order_by) -> DataFrame:
@@ -70,12 +70,19 @@ def upsert(base: DataFrame, updates: DataFrame, keys, max_broadcast: int | None
 
 
 def _touched_buckets(spark: SparkSession, changed_keys: DataFrame, config: ErasureConfig) -> list[int]:
+    if config.buckets == 1:
+        return [0]
     # At most ``config.buckets`` small integers reach the driver.
     rows = (changed_keys.select(bucket_of(config.key, config.buckets).alias("b"))
             .distinct().collect())
     return sorted(r["b"] for r in rows)
 
 
+def _staged_buckets(spark: SparkSession, stage_path: str, config: ErasureConfig) -> list[int]:
+    prefix = f"{config.bucket_column}="
+    return sorted(int(n[len(prefix):]) for n in workspace.subfolders(spark, stage_path) if n.startswith(prefix))
+
+
 def stage_merge(spark: SparkSession, table_path: str, merged_of, changed_keys: DataFrame,
                 stage_path: str, config: ErasureConfig = DEFAULT_CONFIG, schema=None) -> list[int]:
     """Stage the merged content of the buckets that ``changed_keys`` touch.
@@ -84,32 +91,30 @@ def stage_merge(spark: SparkSession, table_path: str, merged_of, changed_keys: D
     rows; ``changed_keys`` holds the changed record keys.  Skipped when a
     complete staged copy already exists, which is what makes a restart
     resume instead of merging against already rewritten buckets.  Returns the
-    touched buckets.
+    touched buckets, read back from the staged copy's partition folders.
     """
-    marker = f"{stage_path}/_BUCKETS"
-    if workspace.is_complete(spark, stage_path) and workspace.exists(spark, marker):
-        text = spark.read.text(marker).collect()
-        return [int(r.value) for r in text if r.value.strip()]
-    touched = _touched_buckets(spark, changed_keys, config)
-    b = config.bucket_column
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    current = reader.parquet(table_path).filter(F.col(b).isin(touched))
-    merged = merged_of(current)
-    (merged.repartition(max(1, len(touched)), b)
-     .write.mode("overwrite").partitionBy(b).parquet(stage_path))
-    spark.createDataFrame([(str(t),) for t in touched], "value string").coalesce(1) \
-        .write.mode("overwrite").text(marker)
-    return touched
+    config = with_table_buckets(spark, table_path, config)
+    if not workspace.is_complete(spark, stage_path):
+        touched = _touched_buckets(spark, changed_keys, config)
+        b = config.bucket_column
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        current = reader.parquet(table_path).filter(F.col(b).isin(touched))
+        (merged_of(current).repartition(max(1, len(touched)), b)
+         .write.mode("overwrite").partitionBy(b).parquet(stage_path))
+    return _staged_buckets(spark, stage_path, config)
 
 
 def overwrite_buckets(spark: SparkSession, table_path: str, stage_path: str, touched: list[int],
                       config: ErasureConfig = DEFAULT_CONFIG) -> None:
-    """Replace the touched buckets of the table with the staged copy (idempotent)."""
+    """Replace the touched buckets of the table with the staged copy (idempotent).
+
+    The staged copy already holds each bucket in its own files, so it is
+    copied without another shuffle.
+    """
     if not touched:
         return
     b = config.bucket_column
-    staged = spark.read.parquet(stage_path)
-    (staged.repartition(max(1, len(touched)), b)
+    (spark.read.parquet(stage_path)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(b).parquet(table_path))
 
@@ -125,6 +130,7 @@ def write_back(spark: SparkSession, table_path: str, updates: DataFrame, keys=No
     differ from ``table_path``.
     """
     keys = [config.key] if keys is None else ([keys] if isinstance(keys, str) else list(keys))
+    config = with_table_buckets(spark, table_path, config)
     updates = reject_null_keys(updates, keys)
     if dest is not None:
         if dest.rstrip("/") == table_path.rstrip("/"):
@@ -134,21 +140,30 @@ def write_back(spark: SparkSession, table_path: str, updates: DataFrame, keys=No
         return None
     if work_dir is None:
         raise ValueError("an in-place write needs a work_dir for its staged copy")
-    stage = f"{work_dir}/staged"
-    upd_path = f"{work_dir}/updates"
-    if not workspace.is_complete(spark, upd_path):
-        updates.write.mode("overwrite").parquet(upd_path)
-    stored_updates = spark.read.parquet(upd_path)
+    b = config.bucket_column
+    keyed = updates if b in updates.columns else updates.withColumn(b, bucket_of(config.key, config.buckets))
+    touched = stage_merge(spark, table_path, lambda current: upsert(current, keyed, keys),
+                          updates.select(*keys), f"{work_dir}/staged", config)
+    overwrite_buckets(spark, table_path, f"{work_dir}/staged", touched, config)
+    return touched
 
-    def merged_of(current: DataFrame) -> DataFrame:
-        b = config.bucket_column
-        upd = stored_updates if b in stored_updates.columns else \
-            stored_updates.withColumn(b, bucket_of(config.key, config.buckets))
-        return upsert(current, upd, keys, config.broadcast_rows)
 
-    touched = stage_merge(spark, table_path, merged_of, stored_updates.select(*keys), stage, config)
-    overwrite_buckets(spark, table_path, stage, touched, config)
-    return touched
+def insert_new_keys(spark: SparkSession, table_path: str, rows: DataFrame, part: str, keys,
+                    config: ErasureConfig = DEFAULT_CONFIG) -> None:
+    """Add rows whose key the table does not hold yet, as the table's ``part`` folder.
+
+    For keyed sets that only ever grow (acknowledged receipt handles): no
+    stored row changes, so nothing is rewritten; the new keys are written as
+    one more folder of the table.  Rerunning with the same ``part`` replaces
+    that folder and gives the same table.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    target = f"{table_path.rstrip('/')}/{part}"
+    if workspace.is_complete(spark, target):
+        return
+    stored = spark.read.parquet(table_path)
+    new = rows.select(*keys).distinct().join(stored.select(*keys), keys, "left_anti")
+    new.write.mode("overwrite").parquet(target)
 
 
 def changed_flag(keys_df: DataFrame, key: str, flag: str = "_hit") -> DataFrame:

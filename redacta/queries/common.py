@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redacta.config import CLIENT_COLUMNS, DEFAULT_CONFIG, ErasureConfig
 from redacta.sources.requests import parse_deliveries, valid_requests
-from redacta.sources.tables import load, write_bucketed
+from redacta import workspace
+from redacta.sources.tables import buckets_for_bytes, load, write_bucketed
 
 
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,10 +27,15 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "pii_records")
 
 
+def buckets_of(spark: SparkSession, folder: str, name: str, config: ErasureConfig = DEFAULT_CONFIG) -> int:
+    """Bucket count for a keyed copy of table ``name``, from its stored size."""
+    return buckets_for_bytes(workspace.size_of(spark, f"{folder.rstrip('/')}/{name}.parquet"), config)
+
+
 def establish_client_table(spark: SparkSession, folder: str, path: str,
                            config: ErasureConfig = DEFAULT_CONFIG) -> str:
     """Store the client table of ``folder`` at ``path`` in the bucketed layout."""
-    write_bucketed(records(spark, folder), path, config)
+    write_bucketed(records(spark, folder), path, config, buckets=buckets_of(spark, folder, "pii_records", config))
     return path
 
 

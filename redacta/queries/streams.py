@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from redacta import workspace
 from redacta.plans.drain import LEDGER_CONFIG
-from redacta.queries.common import client_view, records, requests
+from redacta.queries.common import buckets_of, client_view, records, requests
 from redacta.queries.oracle import PARSED_DELIVERIES_CTE
-from redacta.sources.tables import write_bucketed
+from redacta.sources.tables import BUCKETS_FILE, write_bucketed
 from redacta.streaming.changes import (
     APPLIED_AT, APPLIED_SEQ, change_stream, mask_requested, stream_changes, with_bookkeeping,
 )
@@ -30,7 +30,8 @@ def _stream_changes(spark: SparkSession, folder: str, erase: bool, files_per_bat
             .write.parquet(f"{run}/subjects")
         subjects = spark.read.parquet(f"{run}/subjects")
     table = f"{run}/clients"
-    write_bucketed(mask_requested(with_bookkeeping(records(spark, folder)), subjects), table)
+    write_bucketed(mask_requested(with_bookkeeping(records(spark, folder)), subjects), table,
+                   buckets=buckets_of(spark, folder, "pii_records"))
     stream = change_stream(spark, folder, files_per_batch, file_glob="pii_changes.parquet")
     _finish(stream_changes(stream, table, f"{run}/work", f"{run}/checkpoint", subjects))
     return client_view(spark.read.parquet(table).drop(APPLIED_AT, APPLIED_SEQ))
@@ -59,6 +60,7 @@ def stream_ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.new_run_dir(spark, "ledger-stream")
     ledger = f"{run}/ledger"
     workspace.make_dir(spark, ledger)
+    workspace.write_text(spark, f"{ledger}/{BUCKETS_FILE}", str(buckets_of(spark, folder, "status_log", LEDGER_CONFIG)))
     stream = (spark.readStream.format("parquet").schema(LEDGER_SCHEMA)
               .option("pathGlobFilter", "status_log.parquet").load(folder))
     _finish(compact_ledger(stream, ledger, f"{run}/work", f"{run}/checkpoint", LEDGER_CONFIG))

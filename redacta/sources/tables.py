@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redacta import workspace
 from redacta.config import DEFAULT_CONFIG, ErasureConfig
 
+BUCKETS_FILE = "_BUCKETS"
+
 
 def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Scan a stored table; Catalyst prunes columns and pushes filters into the scan."""
@@ -23,17 +28,33 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def buckets_for_bytes(size: int, config: ErasureConfig = DEFAULT_CONFIG) -> int:
+    """Bucket count for a table of ``size`` bytes."""
+    n = -(-size // config.target_bucket_bytes)
+    return int(min(max(1, n), config.max_buckets))
+
+
 def write_bucketed(df: DataFrame, path: str, config: ErasureConfig = DEFAULT_CONFIG,
-                   mode: str = "errorifexists") -> None:
-    """Store ``df`` partitioned by the hash bucket of its key.
+                   mode: str = "errorifexists", buckets: int | None = None) -> int:
+    """Store ``df`` partitioned by the hash bucket of its key; returns the bucket count.
 
-    Each bucket is written by one task, so a bucket is one file.  Later
-    upserts rewrite only the buckets whose keys they change.
+    Each bucket is written by one task, so a bucket is one file.  The count
+    is recorded in the table folder, and later upserts rewrite only the
+    buckets whose keys they change.
     """
+    n = config.buckets if buckets is None else buckets
     b = config.bucket_column
-    out = df if b in df.columns else df.withColumn(b, bucket_of(config.key, config.buckets))
-    (out.repartition(config.buckets, b)
+    out = df if b in df.columns else df.withColumn(b, bucket_of(config.key, n))
+    (out.repartition(n, b)
         .write.mode(mode).partitionBy(b).parquet(path))
+    workspace.write_text(df.sparkSession, f"{path.rstrip('/')}/{BUCKETS_FILE}", str(n))
+    return n
+
+
+def with_table_buckets(spark: SparkSession, path: str, config: ErasureConfig = DEFAULT_CONFIG) -> ErasureConfig:
+    """``config`` with the bucket count recorded by the table at ``path``."""
+    text = workspace.read_text(spark, f"{path.rstrip('/')}/{BUCKETS_FILE}")
+    return config if text is None else replace(config, buckets=int(text.strip()))
 
 
 def read_bucketed(spark: SparkSession, path: str, config: ErasureConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -26,6 +26,7 @@ from redacta.operators.changes import as_table_rows, winning_changes
 from redacta.operators.joins import broadcast_if_small
 from redacta.operators.masking import mask_columns
 from redacta.operators.upsert import overwrite_buckets, stage_merge, upsert
+from redacta.sources.tables import bucket_of, with_table_buckets
 
 APPLIED_AT = "applied_changed_at"
 APPLIED_SEQ = "applied_change_seq"
@@ -65,7 +66,6 @@ def merge_micro_batch(current: DataFrame, winners: DataFrame, subjects: DataFram
             .join(newer.select(config.key, F.col("change_seq").alias(APPLIED_SEQ)), config.key))
     rows = mask_requested(rows, subjects, config)
     if config.bucket_column in current.columns and config.bucket_column not in rows.columns:
-        from redacta.sources.tables import bucket_of
         rows = rows.withColumn(config.bucket_column, bucket_of(config.key, config.buckets))
     return upsert(current, rows.select(*current.columns), [config.key])
 
@@ -76,6 +76,7 @@ def apply_changes_batch(spark: SparkSession, changes: DataFrame, table_path: str
     done = f"{work_dir}/_APPLIED"
     if workspace.exists(spark, done):
         return
+    config = with_table_buckets(spark, table_path, config)
     win_path = f"{work_dir}/winners"
     if not workspace.is_complete(spark, win_path):
         winning_changes(changes, config.key).write.mode("overwrite").parquet(win_path)

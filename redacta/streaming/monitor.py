@@ -16,6 +16,7 @@ from redacta.config import ErasureConfig
 from redacta.operators.ledger import current_ledger
 from redacta.operators.upsert import overwrite_buckets, stage_merge
 from redacta.sources.requests import parse_deliveries
+from redacta.sources.tables import bucket_of, with_table_buckets
 
 
 def intake_batch(spark: SparkSession, batch: DataFrame, out: str, epoch_id: int) -> None:
@@ -71,11 +72,11 @@ def compact_ledger_batch(spark: SparkSession, batch: DataFrame, ledger_path: str
     """
     if workspace.exists(spark, f"{work_dir}/_DONE"):
         return
+    config = with_table_buckets(spark, ledger_path, config)
     inc_path = f"{work_dir}/incoming"
     if not workspace.is_complete(spark, inc_path):
         current_ledger(batch).write.mode("overwrite").parquet(inc_path)
     incoming = spark.read.parquet(inc_path)
-    from redacta.sources.tables import bucket_of
 
     def merged_of(current: DataFrame) -> DataFrame:
         both = current.drop(config.bucket_column).unionByName(incoming)
