@@ -95,3 +95,36 @@ def test_request_order_does_not_matter(spark):
     forward = rows_of(erase(table, reqs).collect())
     backward = rows_of(erase(table, reqs.orderBy(F.desc("Hash"))).collect())
     assert forward == backward
+
+
+def test_stream_drain_restart_after_crash(spark, small, monkeypatch):
+    import pytest
+
+    from redacta import workspace
+    from redacta.plans import group_drain
+
+    run = workspace.new_run_dir(spark, "drain-crash")
+    layout = drain_queries.drain_layout(run)
+    drain_queries.establish_drain_tables(spark, small, layout)
+    real = group_drain.final_status_rows
+    state = {"crashed": False}
+
+    def crash_once(*args, **kwargs):
+        if not state["crashed"]:
+            state["crashed"] = True
+            raise RuntimeError("simulated crash after the table write")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(group_drain, "final_status_rows", crash_once)
+    with pytest.raises(Exception, match="simulated crash"):
+        drain_queries.stream_drain(spark, small, run)
+    drain_queries.stream_drain(spark, small, run)
+    from tests.helpers import assert_same
+    assert_same(spark.read.parquet(layout.ledger).select("hash", "status", "batch_no"), small,
+                drain_queries.DRAIN_REQUEST_QUEUE_SQL)
+    assert_same(client_view(spark.read.parquet(layout.table)), small, drain_queries.DRAINED_CLIENT_TABLE_SQL)
+    assert_same(spark.read.parquet(layout.acks).select("receipt_handle"), small,
+                drain_queries.QUEUE_ACKS_AFTER_DRAIN_SQL)
+    reports = (spark.read.schema("Hash string, Status string, batch_no bigint").json(layout.reports)
+               .select("Hash", "Status", F.col("batch_no").cast("bigint")))
+    assert_same(reports, small, drain_queries.DRAIN_REPORTS_SQL)
