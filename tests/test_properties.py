@@ -128,3 +128,29 @@ def test_stream_drain_restart_after_crash(spark, small, monkeypatch):
     reports = (spark.read.schema("Hash string, Status string, batch_no bigint").json(layout.reports)
                .select("Hash", "Status", F.col("batch_no").cast("bigint")))
     assert_same(reports, small, drain_queries.DRAIN_REPORTS_SQL)
+
+
+def test_stream_drain_over_several_micro_batches(spark, small):
+    from redacta import workspace
+    from redacta.queries.common import deliveries
+    from redacta.streaming.drain import drain_requests, request_stream
+    from tests.helpers import assert_same
+
+    run = workspace.new_run_dir(spark, "drain-split")
+    feed = f"{run}/feed"
+    msgs = deliveries(spark, small)
+    for low, high in ((0, 10), (10, 30), (30, 40)):
+        (msgs.filter((F.col("batch_no") >= low) & (F.col("batch_no") < high)).coalesce(1)
+         .write.mode("append").parquet(feed))
+    layout = drain_queries.drain_layout(run)
+    drain_queries.establish_drain_tables(spark, small, layout)
+    query = drain_requests(request_stream(spark, feed, files_per_batch=1), layout, f"{run}/checkpoint")
+    query.awaitTermination()
+    assert query.exception() is None
+    assert len(workspace.subfolders(spark, layout.work)) >= 3
+    assert_same(spark.read.parquet(layout.ledger).select("hash", "status", "batch_no"), small,
+                drain_queries.DRAIN_REQUEST_QUEUE_SQL)
+    assert_same(client_view(spark.read.parquet(layout.table)), small, drain_queries.DRAINED_CLIENT_TABLE_SQL)
+    reports = (spark.read.schema("Hash string, Status string, batch_no bigint").json(layout.reports)
+               .select("Hash", "Status", F.col("batch_no").cast("bigint")))
+    assert_same(reports, small, drain_queries.DRAIN_REPORTS_SQL)
