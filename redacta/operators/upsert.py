@@ -78,7 +78,8 @@ def _touched_buckets(spark: SparkSession, changed_keys: DataFrame, config: Erasu
     return sorted(r["b"] for r in rows)
 
 
-def _staged_buckets(spark: SparkSession, stage_path: str, config: ErasureConfig) -> list[int]:
+def staged_buckets(spark: SparkSession, stage_path: str, config: ErasureConfig) -> list[int]:
+    """Buckets held by a staged copy (its partition folders)."""
     prefix = f"{config.bucket_column}="
     return sorted(int(n[len(prefix):]) for n in workspace.subfolders(spark, stage_path) if n.startswith(prefix))
 
@@ -101,7 +102,7 @@ def stage_merge(spark: SparkSession, table_path: str, merged_of, changed_keys: D
         current = reader.parquet(table_path).filter(F.col(b).isin(touched))
         (merged_of(current).repartition(max(1, len(touched)), b)
          .write.mode("overwrite").partitionBy(b).parquet(stage_path))
-    return _staged_buckets(spark, stage_path, config)
+    return staged_buckets(spark, stage_path, config)
 
 
 def overwrite_buckets(spark: SparkSession, table_path: str, stage_path: str, touched: list[int],
