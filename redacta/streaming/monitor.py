@@ -22,26 +22,30 @@ from redacta.sources.tables import bucket_of, with_table_buckets
 def intake_batch(spark: SparkSession, batch: DataFrame, out: str, epoch_id: int) -> None:
     """Store one micro-batch's per-batch counts and its new (batch_no, message_id) pairs.
 
-    A message counts once per receive batch: ids already seen in earlier
-    micro-batches are removed with an anti join against the stored pairs.
+    A message counts once per receive batch: ids already stored by earlier
+    micro-batches are removed with an anti join.  The stored pairs are
+    partitioned by ``batch_no`` and micro-batch, so only the receive batches
+    present in this micro-batch are read.
     """
     seen_path, part_path = f"{out}/seen", f"{out}/partials"
-    mine = f"epoch={epoch_id}"
-    if workspace.is_complete(spark, f"{part_path}/{mine}"):
+    if workspace.is_complete(spark, f"{part_path}/epoch={epoch_id}"):
         return
     p = parse_deliveries(batch)
     ids = p.select("batch_no", "message_id").distinct()
-    if workspace.exists(spark, seen_path):
-        earlier = spark.read.parquet(seen_path).filter(F.col("epoch") != epoch_id).drop("epoch")
+    present = [r["batch_no"] for r in ids.select("batch_no").distinct().collect()]
+    if workspace.exists(spark, seen_path) and present:
+        earlier = (spark.read.parquet(seen_path)
+                   .filter(F.col("batch_no").isin(present) & (F.col("epoch") != epoch_id)).drop("epoch"))
         ids = ids.join(earlier, ["batch_no", "message_id"], "left_anti")
-    ids.write.mode("overwrite").parquet(f"{seen_path}/{mine}")
-    new_ids = spark.read.parquet(f"{seen_path}/{mine}").groupBy("batch_no").agg(
-        F.count(F.lit(1)).alias("messages"))
+    (ids.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_no", "epoch").parquet(seen_path))
+    new_ids = (spark.read.parquet(seen_path).filter(F.col("batch_no").isin(present) & (F.col("epoch") == epoch_id))
+               .groupBy("batch_no").agg(F.count(F.lit(1)).alias("messages")))
     counts = p.groupBy("batch_no").agg(F.count(F.lit(1)).alias("deliveries"),
                                        F.count(F.when(~F.col("valid"), 1)).alias("malformed"),
                                        F.max("received_at").alias("last_received_at"))
     (counts.join(new_ids, "batch_no", "left").fillna(0, ["messages"])
-     .write.mode("overwrite").parquet(f"{part_path}/{mine}"))
+     .write.mode("overwrite").parquet(f"{part_path}/epoch={epoch_id}"))
 
 
 def intake_summary(spark: SparkSession, out: str) -> DataFrame:

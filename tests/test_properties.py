@@ -154,3 +154,23 @@ def test_stream_drain_over_several_micro_batches(spark, small):
     reports = (spark.read.schema("Hash string, Status string, batch_no bigint").json(layout.reports)
                .select("Hash", "Status", F.col("batch_no").cast("bigint")))
     assert_same(reports, small, drain_queries.DRAIN_REPORTS_SQL)
+
+
+def test_queue_monitor_over_several_micro_batches(spark, small):
+    from redacta import workspace
+    from redacta.queries.common import deliveries
+    from redacta.queries.streams import STREAM_QUEUE_MONITOR_SQL
+    from redacta.streaming.drain import request_stream
+    from redacta.streaming.monitor import intake_summary, monitor_queue
+    from tests.helpers import assert_same
+
+    run = workspace.new_run_dir(spark, "monitor-split")
+    feed = f"{run}/feed"
+    # Spread every receive batch over three files, so a batch's rows arrive in several micro-batches.
+    msgs = deliveries(spark, small).withColumn("_part", F.pmod(F.xxhash64("receipt_handle"), F.lit(3)))
+    for part in range(3):
+        msgs.filter(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(feed)
+    query = monitor_queue(request_stream(spark, feed, files_per_batch=1), f"{run}/summary", f"{run}/checkpoint")
+    query.awaitTermination()
+    assert query.exception() is None
+    assert_same(intake_summary(spark, f"{run}/summary"), small, STREAM_QUEUE_MONITOR_SQL)
