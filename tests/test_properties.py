@@ -174,3 +174,32 @@ def test_queue_monitor_over_several_micro_batches(spark, small):
     query.awaitTermination()
     assert query.exception() is None
     assert_same(intake_summary(spark, f"{run}/summary"), small, STREAM_QUEUE_MONITOR_SQL)
+
+
+def test_ledger_stream_ignores_late_older_writes(spark, small):
+    from pyspark.sql import Window
+
+    from redacta import workspace
+    from redacta.plans.drain import LEDGER_CONFIG
+    from redacta.queries.ledger import CURRENT_STATUS_LEDGER_SQL
+    from redacta.sources.tables import BUCKETS_FILE, load
+    from redacta.streaming.monitor import LEDGER_SCHEMA, compact_ledger
+    from tests.helpers import assert_same
+
+    run = workspace.new_run_dir(spark, "ledger-split")
+    feed = f"{run}/feed"
+    # Newest writes arrive first, older ones in later micro-batches.
+    log = load(spark, small, "status_log").withColumn(
+        "_part", F.ntile(3).over(Window.orderBy(F.desc("written_at"), F.desc("hash"))))
+    for part in range(1, 4):
+        log.filter(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(feed)
+    ledger = f"{run}/ledger"
+    workspace.make_dir(spark, ledger)
+    workspace.write_text(spark, f"{ledger}/{BUCKETS_FILE}", "3")
+    stream = spark.readStream.format("parquet").schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", 1).load(feed)
+    query = compact_ledger(stream, ledger, f"{run}/work", f"{run}/checkpoint", LEDGER_CONFIG)
+    query.awaitTermination()
+    assert query.exception() is None
+    result = (spark.read.schema(f"{LEDGER_SCHEMA}, hash_bucket int").parquet(ledger)
+              .select("hash", "status", "batch_no", "written_at"))
+    assert_same(result, small, CURRENT_STATUS_LEDGER_SQL)
