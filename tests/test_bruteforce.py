@@ -152,3 +152,29 @@ def test_purge_leaves_no_erased_identifier(spark, small):
     out = {r.dataset: r for r in purge.purge_erased_history(spark, small).collect()}
     assert out["snapshot_before_erasure"].purged_rows > 0
     assert all(r.remaining_rows == 0 for r in out.values())
+
+
+def test_residual_identifier_variants(spark, medium):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW status_log AS SELECT * FROM read_parquet('{os.path.join(medium, 'status_log.parquet')}')")
+    current = {}
+    rank = {"FALHA": 3, "SUCESSO": 2, "EM PROCESSO": 1}
+    for h, s, b, w in con.sql("SELECT hash, status, batch_no, written_at FROM status_log").fetchall():
+        k = (w, b, rank.get(s, 0))
+        if h not in current or k > current[h][0]:
+            current[h] = (k, s)
+    ok = {h for h, (_, s) in current.items() if s == "SUCESSO"}
+    recs = [(r.token_id, r.ssn) for r in records(spark, medium).select("token_id", "ssn").collect()]
+    expected = []
+    for r in requests(spark, medium).collect():
+        if r.Hash not in ok or r.ssn is None:
+            continue
+        n = normal_subject(r.ssn)
+        if n is None:
+            continue
+        for token, rs in recs:
+            if rs is not None and rs != "null" and normal_subject(rs) == n:
+                expected.append((r.receipt_handle, r.Hash, r.ssn, token, rs))
+    got = audit.residual_identifier_variants(spark, medium).collect()
+    assert rows_of(got) == rows_of(expected)
+    assert expected
