@@ -49,9 +49,8 @@ def reject_null_keys(updates: DataFrame, keys) -> DataFrame:
     bad = None
     for k in keys:
         bad = F.col(k).isNull() if bad is None else bad | F.col(k).isNull()
-    return updates.withColumn(
-        "_key_ok", F.when(bad, F.raise_error(F.lit("update with a NULL key"))).otherwise(F.lit(True))
-    ).drop("_key_ok")
+    # A filter predicate, unlike an unused column, cannot be pruned away.
+    return updates.filter(F.when(bad, F.raise_error(F.lit("update with a NULL key"))).otherwise(F.lit(True)))
 
 
 def upsert(base: DataFrame, updates: DataFrame, keys, max_broadcast: int | None = None) -> DataFrame:

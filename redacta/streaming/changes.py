@@ -25,7 +25,7 @@ from redacta.config import DEFAULT_CONFIG, ErasureConfig
 from redacta.operators.changes import as_table_rows, winning_changes
 from redacta.operators.joins import broadcast_if_small
 from redacta.operators.masking import mask_columns
-from redacta.operators.upsert import overwrite_buckets, stage_merge, upsert
+from redacta.operators.upsert import overwrite_buckets, reject_null_keys, stage_merge, upsert
 from redacta.sources.tables import bucket_of, with_table_buckets
 
 APPLIED_AT = "applied_changed_at"
@@ -79,7 +79,7 @@ def apply_changes_batch(spark: SparkSession, changes: DataFrame, table_path: str
     config = with_table_buckets(spark, table_path, config)
     win_path = f"{work_dir}/winners"
     if not workspace.is_complete(spark, win_path):
-        winning_changes(changes, config.key).write.mode("overwrite").parquet(win_path)
+        winning_changes(reject_null_keys(changes, [config.key]), config.key).write.mode("overwrite").parquet(win_path)
     winners = spark.read.parquet(win_path)
     stage = f"{work_dir}/staged"
     touched = stage_merge(spark, table_path, lambda cur: merge_micro_batch(cur, winners, subjects, config),

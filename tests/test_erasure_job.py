@@ -162,3 +162,13 @@ def test_restart_after_table_write_reproduces_report(spark, scratch, monkeypatch
     report = erase_deliveries(spark, deliveries, table, f"{scratch}/crash/report.json", f"{scratch}/crash/work")
     assert sorted((r.Hash, r.Status) for r in report.collect()) == clean
     assert sorted(spark.read.parquet(table).drop("token_bucket").collect()) == clean_rows
+
+
+def test_upsert_rejects_null_keys(spark, scratch):
+    from redacta.operators.upsert import write_back
+    table = f"{scratch}/clients"
+    write_bucketed(spark.createDataFrame([client("t1", "111")], CLIENT_SCHEMA), table, buckets=2)
+    bad = spark.createDataFrame([client(None, "222")], CLIENT_SCHEMA)
+    with pytest.raises(Exception, match="NULL key"):
+        write_back(spark, table, bad, ["token_id"], f"{scratch}/work")
+    assert [r.token_id for r in spark.read.parquet(table).collect()] == ["t1"]
