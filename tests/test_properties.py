@@ -148,6 +148,8 @@ def test_stream_drain_over_several_micro_batches(spark, small):
     query.awaitTermination()
     assert query.exception() is None
     assert len(workspace.subfolders(spark, layout.work)) >= 3
+    assert_same(spark.read.parquet(layout.acks).select("receipt_handle"), small,
+                drain_queries.QUEUE_ACKS_AFTER_DRAIN_SQL)
     assert_same(spark.read.parquet(layout.ledger).select("hash", "status", "batch_no"), small,
                 drain_queries.DRAIN_REQUEST_QUEUE_SQL)
     assert_same(client_view(spark.read.parquet(layout.table)), small, drain_queries.DRAINED_CLIENT_TABLE_SQL)
@@ -203,3 +205,26 @@ def test_ledger_stream_ignores_late_older_writes(spark, small):
     result = (spark.read.schema(f"{LEDGER_SCHEMA}, hash_bucket int").parquet(ledger)
               .select("hash", "status", "batch_no", "written_at"))
     assert_same(result, small, CURRENT_STATUS_LEDGER_SQL)
+
+
+def test_late_deliveries_of_a_drained_batch_are_processed(spark, small):
+    from redacta import workspace
+    from redacta.queries.common import deliveries
+    from redacta.streaming.drain import drain_requests, request_stream
+    from tests.helpers import assert_same
+
+    run = workspace.new_run_dir(spark, "drain-late")
+    feed = f"{run}/feed"
+    msgs = deliveries(spark, small).withColumn("_late", (F.col("batch_no") == 35) &
+                                               (F.pmod(F.xxhash64("receipt_handle"), F.lit(2)) == 0))
+    msgs.filter(~F.col("_late")).drop("_late").coalesce(1).write.mode("append").parquet(feed)
+    msgs.filter(F.col("_late")).drop("_late").coalesce(1).write.mode("append").parquet(feed)
+    layout = drain_queries.drain_layout(run)
+    drain_queries.establish_drain_tables(spark, small, layout)
+    query = drain_requests(request_stream(spark, feed, files_per_batch=1), layout, f"{run}/checkpoint")
+    query.awaitTermination()
+    assert query.exception() is None
+    assert_same(spark.read.parquet(layout.acks).select("receipt_handle"), small,
+                drain_queries.QUEUE_ACKS_AFTER_DRAIN_SQL)
+    late_reports = [f for f in workspace.list_files(spark, f"{layout.reports}/batch_no=35")]
+    assert len(late_reports) == 2
