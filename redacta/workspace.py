@@ -18,23 +18,24 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data, from ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode (tests,
-    notebooks), a fresh temporary folder is created and registered as the
-    checkpoint folder.  On a cluster an absent setting is an error, since a
-    machine-local folder would not be visible to executors.
+    When the setting is absent, the session's registered checkpoint folder is
+    used.  When neither exists and the session runs in local mode (tests,
+    notebooks), a fresh temporary folder is registered as the checkpoint
+    folder.  On a cluster that is an error, since a machine-local folder would
+    not be visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
-            raise ValueError(
-                "set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="redacta-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="redacta-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
