@@ -228,3 +228,20 @@ def test_late_deliveries_of_a_drained_batch_are_processed(spark, small):
                 drain_queries.QUEUE_ACKS_AFTER_DRAIN_SQL)
     late_reports = [f for f in workspace.list_files(spark, f"{layout.reports}/batch_no=35")]
     assert len(late_reports) == 2
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]), st.integers(0, 3), st.integers(0, 50),
+                               st.sampled_from(["a", "b", None])), min_size=1, max_size=12))
+def test_latest_per_key_matches_python(spark, rows):
+    from redacta.operators.upsert import latest_per_key
+
+    # Duplicate the rows so exact copies are present, as in a feed delivered twice.
+    df = spark.createDataFrame(rows + rows[:2], "k string, ts int, seq int, v string")
+    got = sorted(tuple(r) for r in latest_per_key(df, ["k"], ["ts", "seq"]).collect())
+    best = {}
+    for k, ts, seq, v in rows:
+        cand = (ts, seq, v is not None, v or "")
+        if k not in best or cand > best[k][0]:
+            best[k] = (cand, (k, ts, seq, v))
+    assert got == sorted(x for _, x in best.values())
