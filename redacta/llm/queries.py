@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redacta import workspace
-from redacta.llm import byte_bpe, language_id, mixing, near_duplicates, secrets, token_files
+from redacta.llm import byte_bpe, fingerprints, language_id, mixing, near_duplicates, secrets, token_files
 from redacta.llm.common import stored
 from redacta.sources.tables import load
 
@@ -55,3 +55,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Where secrets stand in the documents, with the forest's score; the secrets themselves are not repeated."""
     return secrets.find_secrets(load(spark, folder, "documents")).drop("text_key")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint next to that of an edited version and their likeness."""
+    return fingerprints.edited_fingerprints(load(spark, folder, "documents"))
