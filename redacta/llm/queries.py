@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redacta import workspace
-from redacta.llm import byte_bpe, fingerprints, language_id, mixing, near_duplicates, secrets, token_files
+from redacta.llm import byte_bpe, fingerprints, language_id, mixing, near_duplicates, sanitise, secrets, token_files, warc
 from redacta.llm.common import stored
 from redacta.sources.tables import load
 
@@ -60,3 +60,18 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint next to that of an edited version and their likeness."""
     return fingerprints.edited_fingerprints(load(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data, and terms that disclose it, stand in the documents."""
+    found = sanitise.personal_data(load(spark, folder, "documents"))
+    return found.select("doc_id", *sanitise.counts(F.col("base")), F.sha2(sanitise.span_text(F.col("base")), 256).alias("base_sha256"),
+                        sanitise.span_text(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, read them back, and list the captures in the order of the merged index."""
+    path = workspace.new_run_dir(spark, "warc")
+    warc.write_warc(load(spark, folder, "pages"), path)
+    return warc.capture_index(stored(warc.capture_runs(spark, path), "captures")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "time", "part", "place")
