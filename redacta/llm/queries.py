@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redacta import workspace
-from redacta.llm import byte_bpe, fingerprints, language_id, mixing, near_duplicates, sanitise, secrets, token_files, warc
+from redacta.llm import byte_bpe, embedding_duplicates, fingerprints, language_id, mixing, near_duplicates, sanitise, secrets, token_files, warc
 from redacta.llm.common import stored
 from redacta.sources.tables import load
 
@@ -75,3 +75,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_warc(load(spark, folder, "pages"), path)
     return warc.capture_index(stored(warc.capture_runs(spark, path), "captures")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "time", "part", "place")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more, as links and components."""
+    return embedding_duplicates.near_duplicate_vectors(load(spark, folder, "embeddings"), least=0.98)
