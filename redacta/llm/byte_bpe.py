@@ -26,7 +26,7 @@ from redacta.llm import codepoints
 from redacta.llm.hashing import slice_hashes
 
 #: Characters encoded together, and pieces remembered by each worker.
-BATCH_CHARS, CACHED_PIECES = 2_000_000, 1_000_000
+BATCH_CHARS, CACHED_PIECES = 1_000_000, 600_000
 #: Bytes from which a piece is merged with a heap instead of a scan.
 LONG_PIECE = 200
 
