@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redacta.llm import codepoints
+from redacta.llm.byte_bpe import text_groups
 
 PROFILE = 300
 #: Texts of each language that a profile is fitted on, about; chosen by a hash of the row's id.
@@ -68,9 +69,10 @@ def fit_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 texts.setdefault(lang, []).append(text)
             for lang, own in texts.items():
-                codes, counts = gram_counts(" ".join(own))
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(codes), pa.string()),
-                                                  "gram": pa.array(codes, pa.int64()), "n": pa.array(counts, pa.int64())})
+                for group in text_groups(own):  # bounds the memory of a batch of long texts
+                    codes, counts = gram_counts(" ".join(group))
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(codes), pa.string()),
+                                                      "gram": pa.array(codes, pa.int64()), "n": pa.array(counts, pa.int64())})
 
     totals = chosen.select("text", "lang").mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(
         F.sum("n").alias("n"))
