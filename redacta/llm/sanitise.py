@@ -76,19 +76,21 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, threshold: float) -> Da
     near = found.select("entity", "row", "copies", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(
         F.split(F.lower("near"), r"[^\p{L}]+"))).alias("term")).where("length(term) >= 4")
     each = near.groupBy("entity", "term", "row").agg(F.max("copies").alias("copies"), F.min("context").alias("context"))
-    together = stored(each.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.sum("copies").alias("both"))
-                      .where(F.col("contexts") >= LEAST_CONTEXTS), "together")
-    if together.isEmpty():
-        return together.select("entity", "term")
-    terms = stored(together.select("term").distinct(), "terms")
+    rows = texts.count()
+    entities = found.select("entity", "row", "copies").distinct().groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    # A term is in at least the documents that have it near any entity; this alone rules out common words.
+    near_any = each.groupBy("term", "row").agg(F.max("copies").alias("copies")).groupBy("term").agg(F.sum("copies").alias("with_term"))
+    together = each.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.sum("copies").alias("both")).where(
+        F.col("contexts") >= LEAST_CONTEXTS).join(entities, "entity").where(F.col("with_entity") < rows)
+    disclosed = 1 - F.log(F.col("both") / F.col("with_term")) / F.log(F.col("with_entity") / F.lit(rows))
+    likely = stored(together.join(near_any, "term").where(disclosed >= threshold).drop("with_term"), "likely")
+    if likely.isEmpty():
+        return likely.select("entity", "term")
+    terms = stored(likely.select("term").distinct(), "terms")
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     small = terms.count() <= BROADCAST_ROWS // 10
     documents = words.join(F.broadcast(terms) if small else terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
-    rows = texts.count()
-    entities = found.select("entity", "row", "copies").distinct().groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    share = 1 - F.log(F.col("both") / F.col("with_term")) / F.log(F.col("with_entity") / F.lit(rows))
-    return together.join(documents, "term").join(entities, "entity").where(F.col("with_entity") < rows).where(
-        share >= threshold).select("entity", "term")
+    return likely.join(documents, "term").where(disclosed >= threshold).select("entity", "term")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9) -> DataFrame:
