@@ -43,12 +43,9 @@ class ErasureConfig:
     ``buckets`` is the number of storage partitions of a client table written
     by this library; an erasure batch rewrites only the partitions it touches.
     Tables established from existing data get ``ceil(bytes /
-    target_bucket_bytes)`` buckets (at most ``max_buckets``), and every table
-    records its bucket count beside its data.  ``broadcast_rows`` bounds
-    the row count of a side that joins may broadcast after counting it, and
-    ``broadcast_bytes`` the stored size of a persisted side that may be
-    broadcast without counting.  ``single_file_bytes`` bounds the stored size of
-    a report written as one file.
+    target_bucket_bytes)`` buckets, and every table records its bucket count
+    beside its data.  ``broadcast_bytes`` bounds the stored size of a persisted
+    side that may be broadcast.
     """
 
     key: str = "token_id"
@@ -64,11 +61,8 @@ class ErasureConfig:
     in_progress: str = IN_PROGRESS
     bucket_column: str = "token_bucket"
     buckets: int = 64
-    target_bucket_bytes: int = 1 << 30
-    max_buckets: int = 1 << 17
-    broadcast_rows: int = 2_000_000
+    target_bucket_bytes: int = 256 << 20
     broadcast_bytes: int = 64 << 20
-    single_file_bytes: int = 1 << 30
 
 
 DEFAULT_CONFIG = ErasureConfig()

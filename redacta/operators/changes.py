@@ -29,11 +29,10 @@ def as_table_rows(changes: DataFrame, table_columns) -> DataFrame:
     return changes.select(*cols)
 
 
-def merge_changes(base: DataFrame, changes: DataFrame, key: str = "token_id",
-                  max_broadcast: int | None = None) -> DataFrame:
+def merge_changes(base: DataFrame, changes: DataFrame, key: str = "token_id") -> DataFrame:
     """The table after applying each record's winning change (no write)."""
     winners = as_table_rows(winning_changes(changes, key), base.columns)
-    return upsert(base, winners, [key], max_broadcast)
+    return upsert(base, winners, [key])
 
 
 def tie_groups(changes: DataFrame, key: str = "token_id") -> DataFrame:

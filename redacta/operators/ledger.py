@@ -49,7 +49,3 @@ def final_status_rows(report: DataFrame, batch_no, request_id: str = "Hash") ->
             .select("hash", F.when(F.col("_ok"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"),
                     "batch_no", F.localtimestamp().alias("written_at")))
 
-
-def upsert_ledger(ledger: DataFrame, rows: DataFrame) -> DataFrame:
-    """Replace or add the ledger rows of ``rows`` (one per hash)."""
-    return upsert(ledger.select(*LEDGER_COLUMNS), rows.select(*LEDGER_COLUMNS), ["hash"])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "token_id",
-                         value: str = "link", max_rounds: int = 100) -> DataFrame:
+                         value: str = "link") -> DataFrame:
     """``(node, component)`` with ``component`` the least node id of its component.
 
     ``nodes`` holds every node once; ``edges`` holds ``(node, value)`` pairs.
@@ -28,7 +28,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "token_
     """
     edges = edges.select(node, value).distinct().checkpoint()
     labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever decrease, so this ends
         value_min = (edges.join(labels, node).groupBy(value).agg(F.min("label").alias("vmin")))
         offered = (edges.join(value_min, value).groupBy(node).agg(F.min("vmin").alias("offer")))
         step = (labels.join(offered, node, "left")
@@ -42,7 +42,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "token_
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame, component: str = "component") -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redacta.config import DEFAULT_CONFIG, ErasureConfig
-from redacta.operators.joins import broadcast_if_small
 
 
 def request_keys(requests: DataFrame, config: ErasureConfig = DEFAULT_CONFIG,
@@ -24,20 +23,15 @@ def request_keys(requests: DataFrame, config: ErasureConfig = DEFAULT_CONFIG,
 
 
 def match_pairs(table: DataFrame, requests: DataFrame, config: ErasureConfig = DEFAULT_CONFIG,
-                request_columns=(), record_columns=None, max_broadcast: int | None = None,
-                size_checked: bool = False) -> DataFrame:
+                request_columns=(), record_columns=None) -> DataFrame:
     """One row per (request, record) pair with equal identifiers.
 
     Many-to-many: m requests and n records of one subject give m x n rows.
     Output: the record's ``record_columns`` (all by default), the request id
-    and ``request_columns`` of the request.  With ``size_checked`` the caller
-    has already decided whether ``requests`` is broadcast.
+    and ``request_columns`` of the request.
     """
     keys = (request_keys(requests, config, extra=request_columns)
             .filter(F.col("json_ssn").isNotNull()))
-    if not size_checked:
-        bound = config.broadcast_rows if max_broadcast is None else max_broadcast
-        keys = broadcast_if_small(keys, bound)
     record_columns = list(table.columns) if record_columns is None else list(record_columns)
     joined = table.join(keys, F.col(config.subject) == F.col("json_ssn"), "inner")
     return joined.select(*[table[c] for c in record_columns], config.request_id, *request_columns)
@@ -52,25 +46,9 @@ def matched_records(table: DataFrame, requests: DataFrame,
     """
     subjects = (requests.select(F.col(config.subject).alias("json_ssn"))
                 .filter(F.col("json_ssn").isNotNull()).distinct())
-    subjects = broadcast_if_small(subjects, config.broadcast_rows)
     return table.join(subjects, F.col(config.subject) == F.col("json_ssn"), "left_semi")
 
 
-def record_columns(matches: DataFrame, columns) -> DataFrame:
-    """Narrow a match set to the table's own columns."""
-    return matches.select(*columns)
-
-
-def match_keys(matches: DataFrame, config: ErasureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``(token_id, Hash)`` of each pair: the link that survives erasure of the identifier."""
-    return matches.select(config.key, config.request_id)
-
-
-def rejoin_stored(stored: DataFrame, keys: DataFrame, config: ErasureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Stored rows joined back to the match keys by record key."""
-    return stored.join(keys, config.key, "inner")
-
-
 def unmatched_requests(requests: DataFrame, statuses: DataFrame,
                        config: ErasureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Requests whose id has no status row; a NULL id never finds one."""
@@ -88,10 +66,8 @@ def count_matches(table: DataFrame, requests: DataFrame, config: ErasureConfig =
     joined to the requests, so no request x record pairs are formed.
     """
     subj = config.subject
-    wanted = (requests.select(F.col(subj).alias("_s")).filter(F.col("_s").isNotNull()).distinct())
-    wanted = broadcast_if_small(wanted, config.broadcast_rows)
-    counts = (table.join(wanted, F.col(subj) == F.col("_s"), "left_semi")
-              .groupBy(F.col(subj).alias("_s")).agg(F.count(F.lit(1)).alias("matched_records")))
+    counts = (table.filter(F.col(subj).isNotNull()).groupBy(F.col(subj).alias("_s"))
+              .agg(F.count(F.lit(1)).alias("matched_records")))
     return (requests.join(counts, requests[subj] == counts["_s"], "left")
             .drop("_s")
             .withColumn("matched_records", F.coalesce(F.col("matched_records"), F.lit(0)).cast("bigint")))

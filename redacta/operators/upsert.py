@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from redacta import workspace
 from redacta.config import DEFAULT_CONFIG, ErasureConfig
-from redacta.operators.joins import broadcast_if_small
 from redacta.sources.tables import bucket_of, with_table_buckets
 
 
@@ -53,22 +52,21 @@ def reject_null_keys(updates: DataFrame, keys) -> DataFrame:
     return updates.filter(F.when(bad, F.raise_error(F.lit("update with a NULL key"))).otherwise(F.lit(True)))
 
 
-def upsert(base: DataFrame, updates: DataFrame, keys, max_broadcast: int | None = None) -> DataFrame:
+def upsert(base: DataFrame, updates: DataFrame, keys) -> DataFrame:
     """Base rows whose key has no update, plus every update row.
 
     ``updates`` must hold one row per key (see ``latest_per_key``).  Columns
     are matched by name; base columns missing from the updates become NULL.
+    An update with a NULL key fails the query.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    upd_keys = updates.select(*keys)
-    if max_broadcast is not None:
-        upd_keys = broadcast_if_small(upd_keys, max_broadcast)
-    kept = base.join(upd_keys, keys, "left_anti")
+    updates = reject_null_keys(updates, keys)
+    kept = base.join(updates.select(*keys), keys, "left_anti")
     return kept.unionByName(updates.select(*[c for c in base.columns if c in updates.columns]),
                             allowMissingColumns=True).select(*base.columns)
 
 
-def _touched_buckets(spark: SparkSession, changed_keys: DataFrame, config: ErasureConfig) -> list[int]:
+def touched_buckets(spark: SparkSession, changed_keys: DataFrame, config: ErasureConfig) -> list[int]:
     if config.buckets == 1:
         return [0]
     # At most ``config.buckets`` small integers reach the driver.
@@ -95,7 +93,7 @@ def stage_merge(spark: SparkSession, table_path: str, merged_of, changed_keys: D
     """
     config = with_table_buckets(spark, table_path, config)
     if not workspace.is_complete(spark, stage_path):
-        touched = _touched_buckets(spark, changed_keys, config)
+        touched = touched_buckets(spark, changed_keys, config)
         b = config.bucket_column
         reader = spark.read if schema is None else spark.read.schema(schema)
         current = reader.parquet(table_path).filter(F.col(b).isin(touched))
@@ -136,7 +134,7 @@ def write_back(spark: SparkSession, table_path: str, updates: DataFrame, keys=No
         if dest.rstrip("/") == table_path.rstrip("/"):
             raise ValueError("dest must differ from the table being read")
         base = spark.read.parquet(table_path)
-        upsert(base, updates, keys, config.broadcast_rows).write.mode("overwrite").parquet(dest)
+        upsert(base, updates, keys).write.mode("overwrite").parquet(dest)
         return None
     if work_dir is None:
         raise ValueError("an in-place write needs a work_dir for its staged copy")
@@ -145,6 +143,7 @@ def write_back(spark: SparkSession, table_path: str, updates: DataFrame, keys=No
     touched = stage_merge(spark, table_path, lambda current: upsert(current, keyed, keys),
                           updates.select(*keys), f"{work_dir}/staged", config)
     overwrite_buckets(spark, table_path, f"{work_dir}/staged", touched, config)
+    workspace.delete_own(spark, f"{work_dir}/staged")  # a rerun merges the same rows again, to the same table
     return touched
 
 
@@ -171,14 +170,11 @@ def changed_flag(keys_df: DataFrame, key: str, flag: str = "_hit") -> DataFrame:
     return keys_df.select(key).distinct().withColumn(flag, F.lit(True))
 
 
-def apply_where(df: DataFrame, flagged: DataFrame, key: str, change, flag: str = "_hit",
-                max_broadcast: int | None = None) -> DataFrame:
+def apply_where(df: DataFrame, flagged: DataFrame, key: str, change, flag: str = "_hit") -> DataFrame:
     """Rows of ``df`` with ``change(df)`` applied where ``key`` is in ``flagged``.
 
     A left join on the key keeps every row and column of ``df``.
     """
-    if max_broadcast is not None:
-        flagged = broadcast_if_small(flagged, max_broadcast)
     joined = df.join(flagged, key, "left")
     hit: Column = F.coalesce(F.col(flag), F.lit(False))
     return change(joined, hit).drop(flag).select(*df.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from redacta import workspace
+from redacta.sources.reports import REPORT_FILE
 from redacta.config import DEFAULT_CONFIG
 from redacta.operators.changes import as_table_rows, merge_changes, tie_groups, winning_changes
 from redacta.operators.upsert import write_back
@@ -140,7 +141,7 @@ SELECT CAST(row_number() OVER (ORDER BY changes DESC, token_id) AS INTEGER) AS r
 def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The client table with each record's winning change upserted (no write)."""
     base = records(spark, folder)
-    return merge_changes(base, changes(spark, folder), max_broadcast=DEFAULT_CONFIG.broadcast_rows)
+    return merge_changes(base, changes(spark, folder))
 
 
 APPLY_RECORD_CHANGES_SQL = f"""
@@ -171,7 +172,7 @@ def erase_after_change_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change feed, then erase every requested subject again."""
     run = workspace.new_run_dir(spark, "merge-erase")
     table = _merged_table(spark, folder, run)
-    erase_deliveries(spark, deliveries(spark, folder), table, f"{run}/report/deletiondatanew.json", f"{run}/erase")
+    erase_deliveries(spark, deliveries(spark, folder), table, f"{run}/report/{REPORT_FILE}", f"{run}/erase")
     return client_view(spark.read.parquet(table))
 
 

@@ -8,7 +8,7 @@ for the erasure job hold bodies one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redacta.functions.requests import is_json_object, parse_body
@@ -49,9 +49,14 @@ def quarantine(messages: DataFrame, path: str,
     return messages.sparkSession.read.parquet(path)
 
 
+def one_line(body: str = "body") -> Column:
+    """The body without line breaks, which valid JSON has between tokens only."""
+    return F.translate(F.col(body), "\r\n", "  ")
+
+
 def stage_requests(messages: DataFrame, path: str, body: str = "body") -> None:
-    """Write bodies one per line, byte for byte, replacing an earlier copy."""
-    messages.select(F.col(body).alias("value")).write.mode("overwrite").text(path)
+    """Write bodies one per line, replacing an earlier copy."""
+    messages.select(one_line(body).alias("value")).write.mode("overwrite").text(path)
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:

@@ -13,11 +13,6 @@ from redacta.config import DEFAULT_CONFIG, ErasureConfig
 BUCKETS_FILE = "_BUCKETS"
 
 
-def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """Scan a stored table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.format(format).load(path)
-
-
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table ``name`` from a folder holding one ``<name>.parquet`` per table."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -31,7 +26,7 @@ def bucket_of(key: str, buckets: int):
 def buckets_for_bytes(size: int, config: ErasureConfig = DEFAULT_CONFIG) -> int:
     """Bucket count for a table of ``size`` bytes."""
     n = -(-size // config.target_bucket_bytes)
-    return int(min(max(1, n), config.max_buckets))
+    return int(max(1, n))
 
 
 def write_bucketed(df: DataFrame, path: str, config: ErasureConfig = DEFAULT_CONFIG,
@@ -52,21 +47,11 @@ def write_bucketed(df: DataFrame, path: str, config: ErasureConfig = DEFAULT_CON
 
 
 def with_table_buckets(spark: SparkSession, path: str, config: ErasureConfig = DEFAULT_CONFIG) -> ErasureConfig:
-    """``config`` with the bucket count recorded by the table at ``path``."""
-    text = workspace.read_text(spark, f"{path.rstrip('/')}/{BUCKETS_FILE}")
-    return config if text is None else replace(config, buckets=int(text.strip()))
-
-
-def read_bucketed(spark: SparkSession, path: str, config: ErasureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Scan a bucketed table; the bucket column stays available for pruning."""
-    return spark.read.parquet(path)
+    """``config`` with the bucket count recorded by the table at ``path``.
 
-
-def read_back(spark: SparkSession, path: str, columns, format: str = "parquet") -> DataFrame:
-    """A fresh scan of only ``columns``, never a frame kept from before a write."""
-    return spark.read.format(format).load(path).select(*columns)
-
-
-def drop_storage_columns(df: DataFrame, config: ErasureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The table as users see it, without the storage bucket column."""
-    return df.drop(config.bucket_column)
+    A guessed count would put updated rows beside the old ones, so a table without its record is refused.
+    """
+    text = workspace.read_text(spark, f"{path.rstrip('/')}/{BUCKETS_FILE}")
+    if text is None:
+        raise ValueError(f"{path} has no {BUCKETS_FILE} file; store the table with write_bucketed")
+    return replace(config, buckets=int(text.strip()))

@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 from redacta import workspace
 from redacta.config import DEFAULT_CONFIG, ErasureConfig
 from redacta.operators.changes import as_table_rows, winning_changes
-from redacta.operators.joins import broadcast_if_small
 from redacta.operators.masking import mask_columns
 from redacta.operators.upsert import overwrite_buckets, reject_null_keys, stage_merge, upsert
 from redacta.sources.tables import bucket_of, with_table_buckets
@@ -47,24 +46,20 @@ def mask_requested(rows: DataFrame, subjects: DataFrame | None, config: ErasureC
     """Mask rows whose identifier is in ``subjects`` (column ``ssn``)."""
     if subjects is None:
         return rows
-    flagged = broadcast_if_small(subjects.select(F.col("ssn").alias("_req")).distinct()
-                                 .withColumn("_hit", F.lit(True)), config.broadcast_rows)
+    flagged = subjects.select(F.col("ssn").alias("_req")).distinct().withColumn("_hit", F.lit(True))
     joined = rows.join(flagged, rows[config.subject] == flagged["_req"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return mask_columns(joined, config, when=hit).drop("_req", "_hit").select(*rows.columns)
 
 
-def merge_micro_batch(current: DataFrame, winners: DataFrame, subjects: DataFrame | None,
+def merge_micro_batch(current: DataFrame, winners: DataFrame,
                       config: ErasureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Current rows of the touched buckets with newer winning changes applied."""
     stored = current.select(config.key, F.col(APPLIED_AT).alias("_at"), F.col(APPLIED_SEQ).alias("_seq"))
     newer = (winners.join(stored, config.key, "left")
              .filter(F.col("_at").isNull() |
                      (F.struct("changed_at", "change_seq") > F.struct(F.col("_at"), F.col("_seq")))))
-    rows = (as_table_rows(newer, [c for c in current.columns if c not in (APPLIED_AT, APPLIED_SEQ)])
-            .withColumn(APPLIED_AT, F.col("updated_at"))
-            .join(newer.select(config.key, F.col("change_seq").alias(APPLIED_SEQ)), config.key))
-    rows = mask_requested(rows, subjects, config)
+    rows = as_table_rows(newer.withColumns({APPLIED_AT: F.col("changed_at"), APPLIED_SEQ: F.col("change_seq")}), current.columns)
     if config.bucket_column in current.columns and config.bucket_column not in rows.columns:
         rows = rows.withColumn(config.bucket_column, bucket_of(config.key, config.buckets))
     return upsert(current, rows.select(*current.columns), [config.key])
@@ -79,13 +74,17 @@ def apply_changes_batch(spark: SparkSession, changes: DataFrame, table_path: str
     config = with_table_buckets(spark, table_path, config)
     win_path = f"{work_dir}/winners"
     if not workspace.is_complete(spark, win_path):
-        winning_changes(reject_null_keys(changes, [config.key]), config.key).write.mode("overwrite").parquet(win_path)
+        # Masked before they are stored: no copy ever holds a requested subject's new data.
+        winning = winning_changes(reject_null_keys(changes, [config.key]), config.key)
+        mask_requested(winning, subjects, config).write.mode("overwrite").parquet(win_path)
     winners = spark.read.parquet(win_path)
     stage = f"{work_dir}/staged"
-    touched = stage_merge(spark, table_path, lambda cur: merge_micro_batch(cur, winners, subjects, config),
+    touched = stage_merge(spark, table_path, lambda cur: merge_micro_batch(cur, winners, config),
                           winners.select(config.key), stage, config)
     overwrite_buckets(spark, table_path, stage, touched, config)
     workspace.write_marker(spark, done)
+    workspace.delete_own(spark, stage)
+    workspace.delete_own(spark, win_path)
 
 
 def change_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,

@@ -172,3 +172,78 @@ def test_upsert_rejects_null_keys(spark, scratch):
     with pytest.raises(Exception, match="NULL key"):
         write_back(spark, table, bad, ["token_id"], f"{scratch}/work")
     assert [r.token_id for r in spark.read.parquet(table).collect()] == ["t1"]
+
+
+def test_body_with_line_breaks_is_erased_and_reported(spark, scratch):
+    got, stored = run_case(spark, scratch, [client("t1", "111")], [], bodies=['{"ssn":"111",\r\n "Hash":\n"a"}'])
+    assert got == [("a", "SUCESSO")]
+    assert changed(stored) == ["t1"]
+
+
+# Bodies made up for the test: each is almost a JSON object.
+@pytest.mark.parametrize("text", ["{'ssn':'111','Hash':'a'}", '{"ssn":NaN,"Hash":"a"}', '{"ssn":"111","Hash":"a"} {"x":1}',
+                                  '{"ssn":"111","Hash":"a"}],[{"x":1}'])
+def test_text_that_is_no_json_object_is_quarantined(spark, scratch, text):
+    got, stored = run_case(spark, scratch, [client("t1", "111")], [], bodies=[text])
+    assert got == [] and changed(stored) == []
+    assert spark.read.parquet(f"{scratch}/work/quarantine").count() == 1
+
+
+def test_upsert_query_rejects_null_keys(spark):
+    from redacta.operators.upsert import upsert
+    base = spark.createDataFrame([("a", 1)], "k string, v int")
+    with pytest.raises(Exception, match="NULL key"):
+        upsert(base, spark.createDataFrame([(None, 2)], "k string, v int"), "k").collect()
+
+
+def test_keyed_write_needs_the_recorded_bucket_count(spark, scratch):
+    from redacta.operators.upsert import write_back
+    df = spark.createDataFrame([client("t1", "111")], CLIENT_SCHEMA)
+    df.write.parquet(f"{scratch}/plain")
+    with pytest.raises(ValueError, match="_BUCKETS"):
+        write_back(spark, f"{scratch}/plain", df, ["token_id"], f"{scratch}/work")
+
+
+def test_job_leaves_no_copy_of_erased_values(spark, scratch):
+    run_case(spark, scratch, [client("t1", "111"), client("t2", "222")], [("a", "111")])
+    for path in spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(
+            scratch).select("path").collect():
+        rows = spark.read.parquet(path.path).collect()
+        assert not [r for r in rows if "Name t1" in r or "111" in r], path.path
+
+
+def _drain(spark, scratch, *micro_batches):
+    from redacta.operators.ledger import LEDGER_COLUMNS
+    from redacta.plans.drain import LEDGER_CONFIG, DrainLayout, drain_deliveries
+    layout = DrainLayout(*[f"{scratch}/{n}" for n in ("clients", "ledger", "acks", "reports", "work")])
+    write_bucketed(spark.createDataFrame([client("t1", "111")], CLIENT_SCHEMA), layout.table, buckets=2)
+    ledger = spark.createDataFrame([("a", "FALHA", 90)], "hash string, status string, batch_no bigint").withColumn(
+        "written_at", F.localtimestamp()).select(*LEDGER_COLUMNS)
+    write_bucketed(ledger, layout.ledger, LEDGER_CONFIG, buckets=2)
+    spark.createDataFrame([], "receipt_handle string").write.parquet(f"{layout.acks}/added=initial")
+    for i, (batch_no, text) in enumerate(micro_batches):
+        rows = spark.createDataFrame([(f"r{i}", f"m{i}", batch_no, text)], "receipt_handle string, message_id string, batch_no bigint, body string")
+        drain_deliveries(spark, rows, layout, f"{layout.work}/epoch={i}/pending")
+    assert spark.read.parquet(layout.acks).count() == len(micro_batches)
+    return {r.hash: (r.status, r.batch_no) for r in spark.read.parquet(layout.ledger).collect()}
+
+
+def test_micro_batch_of_malformed_bodies_does_not_stop_the_queue(spark, scratch):
+    # The first body is made up and truncated.
+    assert _drain(spark, scratch, (1, '{"ssn":'), (2, body("b", "111")))["b"] == ("SUCESSO", 2)
+
+
+def test_earlier_batch_arriving_late_does_not_override_a_later_one(spark, scratch):
+    assert _drain(spark, scratch, (36, body("a", "111")), (35, body("a", "999"))) == {"a": ("SUCESSO", 36)}
+
+
+def test_purge_masks_every_identifying_column_of_erased_records(spark, scratch):
+    from redacta.config import MASKED_STRING_COLUMNS
+    from redacta.plans.purge import purge_dataset
+    spark.createDataFrame([client("t1", "1.1"), client("t2", "222"), client("t3", "111")], CLIENT_SCHEMA).write.parquet(f"{scratch}/old")
+    result = purge_dataset(spark, f"{scratch}/old", spark.createDataFrame([("111",)], "ssn string"),
+                           spark.createDataFrame([("t1",)], "token_id string"), f"{scratch}/new")
+    assert result == (3, 2, 0, f"{scratch}/new")
+    rows = {r.token_id: r for r in spark.read.parquet(f"{scratch}/new").collect()}
+    assert {rows["t1"][c] for c in MASKED_STRING_COLUMNS} == {"null"} and rows["t1"].zip_code == 1000000
+    assert rows["t2"].name == "Name t2" and rows["t3"].ssn == "null"
