@@ -26,7 +26,7 @@ from redacta.llm import codepoints
 from redacta.llm.hashing import slice_hashes
 
 #: Characters encoded together, and pieces remembered by each worker.
-BATCH_CHARS, CACHED_PIECES = 1_000_000, 600_000
+BATCH_CHARS, CACHED_PIECES = 1_000_000, 300_000
 #: Bytes from which a piece is merged with a heap instead of a scan.
 LONG_PIECE = 200
 
@@ -246,6 +246,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
                     [batch.column(0).slice(at, len(ids)), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
                     names=["doc_id", "n_tokens", "ids"])
                 at += len(ids)
+        words.known.clear()  # the worker may serve other operators next
 
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         run, "doc_id bigint, n_tokens bigint, ids binary")

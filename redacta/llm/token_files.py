@@ -26,10 +26,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from redacta.llm.byte_bpe import CACHED_PIECES, encode_pieces, text_groups
+from redacta.llm.byte_bpe import encode_pieces, text_groups
 
 MARK = b"TKP1"
 BLOCK_IDS = 1 << 18
+#: Pieces that a worker remembers.
+CACHED_PIECES = 600_000
 #: Text bytes whose ids go to one file; a reader holds one file in memory.
 FILE_TEXT_BYTES = 64 << 20
 
