@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redacta.llm import codepoints
+from redacta.llm.common import bound_text_batches
 from redacta.llm.hashing import slice_hashes
 
 #: Characters encoded together, and pieces remembered by each worker.
@@ -232,6 +233,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     every row is encoded by itself.  Other columns are ignored.  The rank file
     is read on the driver and broadcast (its size is fixed, about 1 MB).
     """
+    bound_text_batches(docs.sparkSession)
     with open(ranks_path, "rb") as file:
         lines = docs.sparkSession.sparkContext.broadcast(file.read())
 

@@ -14,6 +14,10 @@ from redacta import workspace
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Rows of two or three fixed-width columns that a broadcast may hold: at most some 100 MB.
 BROADCAST_ROWS = 2_000_000
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Texts that a Python worker gets at once.  They are long, so the usual 10,000 rows would take
+#: some hundred MB in each worker and as much in the executor's buffers.
+TEXT_ROWS = 1000
 
 
 @contextmanager
@@ -27,6 +31,16 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``TEXT_ROWS`` rows; a smaller limit stays.
+
+    Spark reads the setting when a query runs, which is after its operator has returned, so it stays set.
+    """
+    now = int(spark.conf.get(ARROW_ROWS, "10000"))
+    if not 0 < now <= TEXT_ROWS:
+        spark.conf.set(ARROW_ROWS, str(TEXT_ROWS))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 

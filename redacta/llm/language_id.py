@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from redacta.llm import codepoints
 from redacta.llm.byte_bpe import text_groups
+from redacta.llm.common import bound_text_batches
 
 PROFILE = 300
 #: Texts of each language that a profile is fitted on, about; chosen by a hash of the row's id.
@@ -55,6 +56,7 @@ def fit_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts have no letter get no profile.  The profiles have a fixed size and come to
     the driver.
     """
+    bound_text_batches(docs.sparkSession)
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
                         ).where("lang is not null and text is not null")
     share = {r["lang"]: fitted_texts / r["n"] for r in named.groupBy("lang").agg(F.count("*").alias("n")).collect()}

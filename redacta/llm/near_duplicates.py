@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redacta.llm.common import runs_by_key, small_side, stored
+from redacta.llm.common import bound_text_batches, runs_by_key, small_side, stored
 from redacta.llm.components import components
 from redacta.llm.hashing import mixed, slice_hashes
 
@@ -194,6 +194,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
                 ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("content", pa.binary()), ("signature", pa.binary())]))
 
+    bound_text_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = stored(texts.mapInArrow(sign, "doc_id bigint, n_shingles bigint, content binary, signature binary"), "signatures")
     classes = stored(signed.where("content is not null and doc_id is not null")

@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redacta.llm.common import BROADCAST_ROWS, stored
+from redacta.llm.common import BROADCAST_ROWS, bound_text_batches, stored
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])(?=[^\s\d]{0,64}\d)[A-Za-z0-9+/_.@-]{8,}={0,2}")
 KEYWORDS = re.compile(r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential|auth|bearer|private)\W*$")
@@ -76,6 +76,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Positions count code points, the end is exclusive.  ``text_key`` hashes the text, so
     that findings stay apart when an id repeats.
     """
+    bound_text_batches(docs.sparkSession)
     common, surprise = word_statistics(docs, id_col, text_col, docs.count())
     fields = [("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("issued", pa.bool_()),
               *((f, pa.float64()) for f in FEATURES)]

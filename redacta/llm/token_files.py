@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from redacta.llm.byte_bpe import encode_pieces, text_groups
+from redacta.llm.common import bound_text_batches
 
 MARK = b"TKP1"
 BLOCK_IDS = 1 << 18
@@ -93,6 +94,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ignored.  The tokenizer file is read on the driver; its size is fixed.
     """
     spark = docs.sparkSession
+    bound_text_batches(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 
