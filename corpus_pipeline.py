@@ -45,8 +45,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode each text, with the text that its ids give back."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).withColumn("decoded", F.col("decoded").cast("string"))
+    return byte_bpe.encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), with_decoded=True).withColumn("decoded", F.col("decoded").cast("string"))
 
 
 STAGES = [

@@ -27,7 +27,7 @@ from redacta.llm.common import bound_text_batches
 from redacta.llm.hashing import slice_hashes
 
 #: Characters encoded together, and pieces remembered by each worker.
-BATCH_CHARS, CACHED_PIECES = 1_000_000, 300_000
+BATCH_CHARS, CACHED_PIECES = 500_000, 200_000
 #: Bytes from which a piece is merged with a heap instead of a scan.
 LONG_PIECE = 200
 
@@ -214,23 +214,24 @@ def vocabulary(lines: bytes) -> Vocabulary:
     return Vocabulary(lines)
 
 
-def text_groups(texts: list[str]) -> Iterator[list[str]]:
+def text_groups(texts: list[str], chars: int = BATCH_CHARS) -> Iterator[list[str]]:
     group, size = [], 0
     for text in texts:
         group.append(text)
         size += len(text)
-        if size >= BATCH_CHARS:
+        if size >= chars:
             yield group
             group, size = [], 0
     if group:
         yield group
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False) -> DataFrame:
     """``doc_id, n_tokens, ids`` per row; ``ids`` is binary, 4 little-endian bytes an id.
 
     A null text counts as empty and has no ids.  Ids may be null or repeat;
-    every row is encoded by itself.  Other columns are ignored.  The rank file
+    every row is encoded by itself.  ``with_decoded`` adds what ``decode`` would, without a second
+    worker for each task.  Other columns are ignored.  The rank file
     is read on the driver and broadcast (its size is fixed, about 1 MB).
     """
     bound_text_batches(docs.sparkSession)
@@ -244,14 +245,16 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
             at = 0
             for group in text_groups(texts):
                 ids = words.encode(group)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(ids)), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    names=["doc_id", "n_tokens", "ids"])
+                out = {"doc_id": batch.column(0).slice(at, len(ids)), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+                       "ids": pa.array(ids, pa.binary())}
+                if with_decoded:
+                    out["decoded"] = pa.array(list(map(words.decode, ids)), pa.binary())
+                yield pa.RecordBatch.from_pydict(out)
                 at += len(ids)
         words.known.clear()  # the worker may serve other operators next
 
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, ids binary")
+        run, "doc_id bigint, n_tokens bigint, ids binary" + ", decoded binary" * with_decoded)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -29,7 +29,7 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, with digests of both."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    both = byte_bpe.decode(byte_bpe.encode(load(spark, folder, "documents"), ranks), ranks)
+    both = byte_bpe.encode(load(spark, folder, "documents"), ranks, with_decoded=True)
     return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -33,6 +33,8 @@ MARK = b"TKP1"
 BLOCK_IDS = 1 << 18
 #: Pieces that a worker remembers.
 CACHED_PIECES = 600_000
+#: Characters encoded together.
+ENCODED_CHARS = 1_000_000
 #: Text bytes whose ids go to one file; a reader holds one file in memory.
 FILE_TEXT_BYTES = 64 << 20
 
@@ -118,7 +120,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
         for batch in batches:
             names, at = batch.column(0).to_pylist(), 0
-            for group in text_groups([t or "" for t in batch.column(1).to_pylist()]):
+            for group in text_groups([t or "" for t in batch.column(1).to_pylist()], ENCODED_CHARS):
                 for name, ids in zip(names[at:], words.encode(group)):
                     held += ids + end
                     listed.append([name, len(ids) // width + 1])
