@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from redacta import workspace
 from redacta.config import DEFAULT_CONFIG, ErasureConfig
-from redacta.sources.tables import bucket_of, with_table_buckets
+from redacta.sources.tables import bucket_of, read_partitioned, with_table_buckets
 
 
 def latest_per_key(updates: DataFrame, keys, order_by) -> DataFrame:
@@ -117,18 +117,46 @@ def overwrite_buckets(spark: SparkSession, table_path: str, stage_path: str, tou
      .partitionBy(b).parquet(table_path))
 
 
+def in_partitions(table: DataFrame, changed: DataFrame, partition_by: str) -> DataFrame:
+    """Rows of ``table`` in the partitions that ``changed`` names, as a filter that prunes the scan.
+
+    The partition values come to the driver, which lists the table's folders anyway.
+    """
+    values = [r[0] for r in changed.select(partition_by).distinct().collect()]
+    found = F.col(partition_by).isin([v for v in values if v is not None])
+    return table.filter(found | F.col(partition_by).isNull() if None in values else found)
+
+
+def rewrite_partitions(spark: SparkSession, table_path: str, merged_of, changed: DataFrame, partition_by: str,
+                       stage_path: str) -> None:
+    """Replace the partitions that ``changed`` names by ``merged_of(their rows)``, through a staged copy.
+
+    For tables partitioned by a column of their own.  ``merged_of`` must leave every row in its
+    partition.  A rerun goes on from a complete staged copy.
+    """
+    if not workspace.is_complete(spark, stage_path):
+        current = in_partitions(read_partitioned(spark, table_path), changed, partition_by)
+        # Rebalancing joins small pieces of a partition and splits a large one over several tasks.
+        (merged_of(current).hint("rebalance", F.col(partition_by))
+         .write.mode("overwrite").partitionBy(partition_by).parquet(stage_path))
+    if workspace.subfolders(spark, stage_path):
+        (read_partitioned(spark, stage_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(table_path))
+
+
 def write_back(spark: SparkSession, table_path: str, updates: DataFrame, keys=None,
                work_dir: str | None = None, config: ErasureConfig = DEFAULT_CONFIG,
-               dest: str | None = None) -> list[int] | None:
+               dest: str | None = None, partition_by: str | None = None) -> list[int] | None:
     """Persist an upsert of ``updates`` (one row per key) into a stored table.
 
-    In place (``dest`` is None): the table must use the bucketed layout; only
-    the touched buckets are rewritten, through a staged copy in ``work_dir``.
+    In place (``dest`` is None): only the touched buckets are rewritten, through
+    a staged copy in ``work_dir``.  The table must use the bucketed layout, or be
+    partitioned by its own column ``partition_by``; keys are then unique within a
+    partition, and an update replaces the row in the partition that it names.
     To ``dest``: the whole upserted table is written there; ``dest`` must
     differ from ``table_path``.
     """
     keys = [config.key] if keys is None else ([keys] if isinstance(keys, str) else list(keys))
-    config = with_table_buckets(spark, table_path, config)
     updates = reject_null_keys(updates, keys)
     if dest is not None:
         if dest.rstrip("/") == table_path.rstrip("/"):
@@ -138,6 +166,18 @@ def write_back(spark: SparkSession, table_path: str, updates: DataFrame, keys=No
         return None
     if work_dir is None:
         raise ValueError("an in-place write needs a work_dir for its staged copy")
+    if partition_by is not None:
+        named = updates.withColumn(partition_by, F.col(partition_by).cast("string"))
+
+        def merged(current: DataFrame) -> DataFrame:
+            same = [current[k] == named[k] for k in keys] + [current[partition_by].eqNullSafe(named[partition_by])]
+            return current.join(named, same, "left_anti").unionByName(
+                named.select(*[c for c in current.columns if c in named.columns]), allowMissingColumns=True)
+
+        rewrite_partitions(spark, table_path, merged, named, partition_by, f"{work_dir}/staged")
+        workspace.delete_own(spark, f"{work_dir}/staged")
+        return None
+    config = with_table_buckets(spark, table_path, config)
     b = config.bucket_column
     keyed = updates if b in updates.columns else updates.withColumn(b, bucket_of(config.key, config.buckets))
     touched = stage_merge(spark, table_path, lambda current: upsert(current, keyed, keys),

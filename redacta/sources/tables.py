@@ -11,6 +11,7 @@ from redacta import workspace
 from redacta.config import DEFAULT_CONFIG, ErasureConfig
 
 BUCKETS_FILE = "_BUCKETS"
+TYPE_INFERENCE = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +19,19 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` with partition values as text, exactly as its folders name them.
+
+    Spark would read ``month=01`` as the number 1 and write it back as ``month=1``, beside the old folder.
+    """
+    before = spark.conf.get(TYPE_INFERENCE, "true")
+    spark.conf.set(TYPE_INFERENCE, "false")
+    try:
+        return spark.read.parquet(path)
+    finally:
+        spark.conf.set(TYPE_INFERENCE, before)
+
+
 def bucket_of(key: str, buckets: int):
     """Storage partition of a record key: a stable hash modulo the bucket count."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
