@@ -187,6 +187,36 @@ def write_back(spark: SparkSession, table_path: str, updates: DataFrame, keys=No
     return touched
 
 
+def merge_moving(spark: SparkSession, table_path: str, updates: DataFrame, key: str, partition_by: str,
+                 work_dir: str) -> DataFrame:
+    """Upsert ``updates`` (one row per key) in place into a table partitioned by its own column, moving rows.
+
+    A stored row is replaced wherever it lies, and its new image goes to the partition that it names.
+    Partitions that no update enters or leaves keep their files.  Returns, per update,
+    the key, ``known`` (the table held it), ``old_place`` and ``new_place`` (partition values as text).
+    A rerun with the same ``work_dir`` goes on where the failed run stopped.
+    """
+    moves_path, staged = f"{work_dir}/moves", f"{work_dir}/staged"
+    named = reject_null_keys(updates, key).withColumn(partition_by, F.col(partition_by).cast("string"))
+    if not workspace.is_complete(spark, moves_path):
+        # The file path of a row holds its partition's folder; "+" stands for itself there.
+        folder = F.url_decode(F.replace(F.element_at(F.split("_metadata.file_path", "/"), -2), F.lit("+"), F.lit("%2B")))
+        stored = read_partitioned(spark, table_path).select(
+            key, F.col(partition_by).alias("old_place"), folder.alias("old_folder"), F.lit(True).alias("known"))
+        (named.select(key, F.col(partition_by).alias("new_place")).join(stored, key, "left")
+         .withColumn("known", F.coalesce("known", F.lit(False))).write.mode("overwrite").parquet(moves_path))
+    moves = spark.read.parquet(moves_path)
+    places = moves.select(F.col("new_place").alias(partition_by)).union(moves.filter("known").select("old_place"))
+    rewrite_partitions(spark, table_path, lambda current: upsert(current, named, key), places, partition_by, staged)
+    # An overwrite by partition leaves those alone that lost all their rows.
+    left = {r[0] for r in moves.filter("known").select("old_folder").distinct().collect()} - set(workspace.subfolders(spark, staged))
+    empty = read_partitioned(spark, table_path).drop(partition_by).limit(0)
+    for name in sorted(left):
+        empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{name}")
+    workspace.delete_own(spark, staged)
+    return moves.drop("old_folder")
+
+
 def insert_new_keys(spark: SparkSession, table_path: str, rows: DataFrame, part: str, keys,
                     config: ErasureConfig = DEFAULT_CONFIG) -> None:
     """Add rows whose key the table does not hold yet, as the table's ``part`` folder.

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redacta import workspace
+from redacta.config import SENTINEL
+from redacta.functions.identifiers import IDENTIFIER_WORD
 from redacta.functions.requests import is_json_object, parse_body
 
 
@@ -49,6 +52,23 @@ def quarantine(messages: DataFrame, path: str,
     return messages.sparkSession.read.parquet(path)
 
 
+def redact_quarantine(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
+    """Replace identifiers in the bodies of a stored quarantine, and return it as stored.
+
+    Each word of up to eleven digits becomes the sentinel; ``replaced`` counts them over all runs.  The
+    redacted rows are staged first, so a rerun with the same ``work_dir`` loses no delivery.
+    """
+    staged = f"{work_dir}/redacted"
+    if not workspace.is_complete(spark, staged):
+        rows = spark.read.parquet(path)
+        before = F.col("replaced") if "replaced" in rows.columns else F.lit(0)
+        (rows.withColumn("replaced", (before + F.regexp_count("body", F.lit(IDENTIFIER_WORD))).cast("bigint"))
+         .withColumn("body", F.regexp_replace("body", IDENTIFIER_WORD, SENTINEL)).write.mode("overwrite").parquet(staged))
+    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+    workspace.delete_own(spark, staged)
+    return spark.read.parquet(path)
+
+
 def one_line(body: str = "body") -> Column:
     """The body without line breaks, which valid JSON has between tokens only."""
     return F.translate(F.col(body), "\r\n", "  ")

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("pii_records", "pii_changes", "request_messages", "request_acks", "status_log")
+TABLES = ("pii_records", "pii_changes", "request_messages", "request_acks", "status_log", "pii_history")
 
 
 def _norm(v):

@@ -53,3 +53,16 @@ def test_normal_forms(spark):
     assert got["123456789012"] is None
     rg = spark.createDataFrame([("12.345-x",), ("null",), ("..",), (None,)], "rg string")
     assert [r.n for r in rg.select(normal_card_id("rg").alias("n")).collect()] == ["12345X", None, None, None]
+
+
+def test_quarantined_identifiers_are_redacted_once(spark, scratch):
+    from redacta.sources.requests import redact_quarantine
+
+    # Made-up bodies: dotted, full-width and overlong digits, digits beside letters outside the basic plane, and none.
+    bodies = {"ssn=123.456-78": "ssn=null.null-null", "\uff11\uff12 h1a 123456789012": "null h1a 123456789012",
+              "\U0001d4d01 1\U0001d4d0 \U0001d7d9 \U0001f6001": "\U0001d4d01 1\U0001d4d0 null \U0001f600null", "": "", "a\n7_8": "a\nnull_null"}
+    spark.createDataFrame([(k, k) for k in bodies], "id string, body string").write.parquet(f"{scratch}/quarantine")
+    for run in ("a", "b"):
+        stored = redact_quarantine(spark, f"{scratch}/quarantine", f"{scratch}/{run}").collect()
+        assert {r.id: r.body for r in stored} == bodies
+        assert {r.id: r.replaced for r in stored} == {k: v.count("null") for k, v in bodies.items()}

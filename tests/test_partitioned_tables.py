@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from redacta import submit, workspace
-from redacta.operators.upsert import write_back
+from redacta.operators import upsert
+from redacta.operators.upsert import merge_moving, write_back
 from redacta.plans.erasure import run_erasure
 from redacta.sources.reports import read_report
 from redacta.sources.tables import read_partitioned
@@ -51,3 +52,38 @@ def test_upsert_replaces_inserts_and_keeps(spark, scratch, table):
     write_back(spark, table, updates, work_dir=f"{scratch}/work", partition_by="month")
     assert {(r.token_id, r.ssn, r.month) for r in read_partitioned(spark, table).collect()} == {
         ("t1", "111", "01"), ("t2", "new", "01"), ("t3", "new", None), ("t4", "444", "02"), ("t5", None, "03"), ("t6", "new", "04")}
+
+
+def test_erasing_what_is_masked_rewrites_nothing(spark, scratch, table):
+    # Made-up requests; the second run finds the first one's records by the sentinel.
+    spark.createDataFrame([('{"ssn":"111","Hash":"a"}',)], "value string").write.text(f"{scratch}/first")
+    spark.createDataFrame([('{"ssn":"null","Hash":"b"}',)], "value string").write.text(f"{scratch}/second")
+    run_erasure(spark, f"{scratch}/first", table, f"{scratch}/first.json", f"{scratch}/work1", partition_by="month")
+    files = {f: workspace.list_files(spark, f"{table}/{f}") for f in workspace.subfolders(spark, table)}
+    report = run_erasure(spark, f"{scratch}/second", table, f"{scratch}/second.json", f"{scratch}/work2", partition_by="month")
+    assert sorted(map(tuple, report.collect())) == [("b", "SUCESSO"), ("b", "SUCESSO")]
+    assert {f: workspace.list_files(spark, f"{table}/{f}") for f in workspace.subfolders(spark, table)} == files
+
+
+def test_merge_moves_rows_between_partitions(spark, scratch, table, monkeypatch):
+    untouched = workspace.list_files(spark, f"{table}/month=02")
+    # t5 leaves month 03 empty, t3 leaves the NULL partition, and t7 opens one whose name needs escapes.
+    updates = spark.createDataFrame([("t1", "new", "01"), ("t3", "new", "01"), ("t5", "new", None), ("t7", "new", "a/b+c d")],
+                                    "token_id string, ssn string, month string")
+    # The first run fails after the staged copy is complete; the second goes on from it.
+    with monkeypatch.context() as failing:
+        failing.setattr(upsert.workspace, "subfolders", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge_moving(spark, table, updates, "token_id", "month", f"{scratch}/work")
+    want = {("t1", "new", "01"), ("t2", "222", "01"), ("t3", "new", "01"), ("t4", "444", "02"), ("t5", "new", None), ("t7", "new", "a/b+c d")}
+    for work in ("work", "again"):
+        moves = merge_moving(spark, table, updates, "token_id", "month", f"{scratch}/{work}")
+        assert sorted((tuple(r) for r in read_partitioned(spark, table).select("token_id", "ssn", "month").collect()), key=repr) == sorted(want, key=repr)
+        assert workspace.list_files(spark, f"{table}/month=02") == untouched
+        if work == "work":
+            assert {tuple(r) for r in moves.select("token_id", "known", "old_place", "new_place").collect()} == {
+                ("t1", True, "01", "01"), ("t3", True, None, "01"), ("t5", True, "03", None), ("t7", False, None, "a/b+c d")}
+    back = spark.createDataFrame([("t7", "back", "02")], "token_id string, ssn string, month string")
+    merge_moving(spark, table, back, "token_id", "month", f"{scratch}/back")
+    assert {(r.token_id, r.month) for r in read_partitioned(spark, table).collect()} == {
+        ("t1", "01"), ("t2", "01"), ("t3", "01"), ("t4", "02"), ("t5", None), ("t7", "02")}
