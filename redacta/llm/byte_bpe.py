@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redacta.llm import codepoints
-from redacta.llm.common import bound_text_batches
+from redacta.llm.common import bound_text_batches, release_memory
 from redacta.llm.hashing import slice_hashes
 
 #: Characters encoded together, and pieces remembered by each worker.
-BATCH_CHARS, CACHED_PIECES = 500_000, 200_000
+BATCH_CHARS, CACHED_PIECES = 500_000, 100_000
 #: Bytes from which a piece is merged with a heap instead of a scan.
 LONG_PIECE = 200
 
@@ -251,7 +251,9 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
                     out["decoded"] = pa.array(list(map(words.decode, ids)), pa.binary())
                 yield pa.RecordBatch.from_pydict(out)
                 at += len(ids)
+            release_memory()
         words.known.clear()  # the worker may serve other operators next
+        release_memory()
 
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         run, "doc_id bigint, n_tokens bigint, ids binary" + ", decoded binary" * with_decoded)

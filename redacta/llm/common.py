@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -41,6 +42,17 @@ def bound_text_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_ROWS, str(TEXT_ROWS))
 
 
+def release_memory() -> None:
+    """In a Python worker, give memory that is free again back to the system.
+
+    Workers outlive their tasks, and neither Arrow's pool nor the C library returns it by itself.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
