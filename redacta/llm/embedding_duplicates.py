@@ -2,7 +2,8 @@
 
 Equal vectors are folded into one class.  Classes with one label are cut into
 cluster shards by planes between pairs of their own vectors; vectors near a plane go to
-both sides, so shards overlap.  Each shard builds a flat graph: every vector's
+both sides, so shards overlap.  A large group of near copies lies next to every plane and cannot
+be cut; it is compared in full, each pair of its blocks in a task of its own.  Each other shard builds a flat graph: every vector's
 nearest neighbours, pruned so that no kept neighbour hides behind a closer one.  The shards'
 adjacency lists are united, and every vector is searched for in its shards: greedily from
 the medoid, then outwards through everything within range.  Each shard audits a share of its searches
@@ -31,6 +32,10 @@ SHARD, NEAREST, DEGREE, BEAM = 2048, 32, 16, 24
 PRUNE = 1.2
 #: Distance to a plane up to which a vector goes to both sides.
 MARGIN = 0.04
+#: Vectors that planes are chosen by, and the share of comparisons that a plane may leave at most.
+SAMPLED, LEFT = 128, 0.8
+#: Vectors in a block of a group that is compared in full.
+BLOCK = 8192
 #: One search in so many is audited, and the recall below which a shard is compared in blocks.
 AUDITED, LEAST_RECALL = 20, 0.98
 
@@ -47,30 +52,55 @@ def _unit(values: list[float | None] | None) -> np.ndarray | None:
     return vector / np.linalg.norm(vector)
 
 
+def _planes(points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Normals and offsets of planes between pairs of ``points``, each of which saves comparisons.
+
+    A plane that most points lie next to would only copy them to both sides, and is not taken.
+    """
+    normals, middles = [], []
+    shared = 1.0 - np.eye(len(points))  # in how many shards each pair of points would meet
+    half = len(points) // 2
+    for normal in points[:half] - points[half:2 * half]:
+        length = np.linalg.norm(normal)
+        if length == 0 or len(normals) == most:
+            continue
+        at = points @ (normal / length)
+        ordered = np.sort(at)
+        offsets = (ordered[1:] + ordered[:-1]) / 2
+        low, high = at <= offsets[:, None] + MARGIN, at >= offsets[:, None] - MARGIN
+        best = int(np.argmin(low.mean(axis=1)**2 + high.mean(axis=1)**2))
+        cut = shared * (np.outer(low[best], low[best]) + 1.0 * np.outer(high[best], high[best]))
+        if cut.sum() < LEFT * shared.sum():
+            shared = cut
+            normals.append(normal / length)
+            middles.append(offsets[best])
+    return np.array(normals), np.array(middles)
+
+
 def _split(classes: DataFrame) -> DataFrame:
-    """Add ``shard``: cut groups above ``SHARD`` by planes until cutting no longer makes them smaller."""
+    """Add ``shard``: cut groups above ``SHARD`` by planes as long as that saves comparisons."""
     placed = classes.withColumn("shard", F.xxhash64("label", F.length("unit")))
-    largest = math.inf
+    whole: set[int] = set()  # shards that no plane cuts
     for level in range(64):
-        sizes = placed.groupBy("shard").count().where(F.col("count") > SHARD).collect()  # one row per SHARD vectors at most
-        now = max((r["count"] for r in sizes), default=0)
-        if not sizes or now > 0.9 * largest:
+        sizes = [r for r in placed.groupBy("shard").count().where(F.col("count") > SHARD).collect()  # one row per SHARD vectors at most
+                 if r["shard"] not in whole]
+        if not sizes:
             return placed
-        largest = now
         wanted = {r["shard"]: math.ceil(math.log2(r["count"] / SHARD)) + 1 for r in sizes}
-        share = F.create_map(*[F.lit(x) for r in sizes for x in (r["shard"], 8.0 * wanted[r["shard"]] / r["count"])])
+        share = F.create_map(*[F.lit(x) for r in sizes for x in (r["shard"], SAMPLED / r["count"])])
         picked: dict[int, list[tuple]] = {}
         for r in placed.where(F.pmod(F.xxhash64("id", F.lit(level)), F.lit(1 << 30)) < share[F.col("shard")] * (1 << 30)).select(
                 "shard", "id", "unit").collect():
             picked.setdefault(r["shard"], []).append((r["id"], bytes(r["unit"])))
         planes = {}
-        for shard, rows in picked.items():
-            points = np.array([np.frombuffer(u) for _, u in sorted(rows)])
-            pairs = min(wanted[shard], len(points) // 2)
-            normals = points[:pairs] - points[pairs:2 * pairs]
-            lengths = np.linalg.norm(normals, axis=1)
-            normals = normals[lengths > 0] / lengths[lengths > 0, None]
-            planes[shard] = normals, np.median(points @ normals.T, axis=0)
+        for shard, most in wanted.items():
+            found = _planes(np.array([np.frombuffer(u) for _, u in sorted(picked.get(shard, []))]), most)
+            if len(found[0]):
+                planes[shard] = found
+            else:
+                whole.add(shard)
+        if not planes:
+            return placed
 
         def cut(batches: Iterator[pa.RecordBatch], planes: dict = planes, level: int = level) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -164,6 +194,55 @@ def _found(units: np.ndarray, graph: list[np.ndarray], least: float) -> Iterator
         yield from map(np.flatnonzero, near)
 
 
+def _join(part: np.ndarray, near: np.ndarray, i: int) -> None:
+    """Give ``i``, all of ``near`` and what they are joined with one number in ``part``."""
+    if (part[near] != part[i]).any():
+        joined = np.unique(np.append(part[near], part[i]))
+        part[np.isin(part, joined)] = joined[0]
+
+
+def _counted_before(own: int, all_shards: list[list[int]]) -> np.ndarray:
+    """Per vector of shard ``own``, which of the lower shards hold it too: a pair that shares several shards counts in the lowest."""
+    lower = {s: i for i, s in enumerate(sorted({s for shards in all_shards for s in shards if s < own}))}
+    also = np.zeros((len(all_shards), len(lower)), np.float32)
+    for row, shards in enumerate(all_shards):
+        also[row, [lower[s] for s in shards if s < own]] = 1
+    return also
+
+
+def _in_blocks(members: DataFrame, sizes: DataFrame, least: float) -> DataFrame:
+    """``a, b, links`` as exact counts inside each shard of ``members`` (shard, id, copies, unit, all_shards).
+
+    ``sizes`` (shard, count) is small.  A task holds two blocks at most, however large the shard.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs_by_key(batches, "task"):
+            ids, copies, own = (group.column(c).to_numpy() for c in ("id", "copies", "own"))
+            units = np.array([np.frombuffer(u) for u in group.column("unit").to_pylist()])
+            also = _counted_before(group.column("shard")[0].as_py(), group.column("all_shards").to_pylist())
+            met = group.column("met")[0].as_py()
+            left = np.flatnonzero(own == min(own[0], met))
+            right = np.flatnonzero(own == max(own[0], met))
+            part, links = np.arange(len(ids)), np.zeros(len(ids))
+            for start in range(0, len(left), 512):
+                rows = left[start:start + 512]
+                near = (units[rows] @ units[right].T >= least) & (ids[rows, None] != ids[right])
+                for i, hit in zip(rows, near):
+                    _join(part, right[hit], i)
+                new = near & (also[rows] @ also[right].T == 0)
+                links[rows] += new @ copies[right].astype(float)
+                if own[0] != met:
+                    links[right] += copies[rows].astype(float) @ new
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[part]), pa.array(links.astype(np.int64))], names=["a", "b", "links"])
+
+    blocks = F.ceil(F.col("count") / BLOCK)
+    pairs = members.join(F.broadcast(sizes), "shard").withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn(
+        "met", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    return (pairs.select(F.xxhash64("shard", F.least("own", "met"), F.greatest("own", "met")).alias("task"), "own", "met", "shard", "id",
+                         "copies", "unit", "all_shards")
+            .repartition("task").sortWithinPartitions("task", "id").mapInArrow(compare, "a bigint, b bigint, links bigint"))
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
                            label_col: str = "label") -> DataFrame:
     """One row per input row: ``vec_id, n_links, component_id, kept``.
@@ -195,9 +274,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, [len(g) for g in graph])), pa.array(ids[np.concatenate(graph)])]
                                              if len(ids) > 1 else [pa.array([], pa.int64())] * 2, names=["id", "near"])
 
+    where = shards.groupBy("id").agg(F.collect_list("shard").alias("all_shards"))
+    # One row per SHARD vectors at most.
+    large = stored(shards.groupBy("shard").count().where(F.col("count") > SHARD), "large")
+    in_full = _in_blocks(shards.join(F.broadcast(large.select("shard")), "shard", "left_semi").join(where, "id"), large, least)
+    shards = shards.join(F.broadcast(large.select("shard")), "shard", "left_anti")
     in_order = shards.repartition("shard").sortWithinPartitions("shard", "id")
     lists = in_order.mapInArrow(build, "id bigint, near bigint").groupBy("id").agg(F.collect_set("near").alias("near"))
-    where = shards.groupBy("id").agg(F.collect_list("shard").alias("all_shards"))
     members = shards.join(lists, "id", "left").join(where, "id")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,20 +291,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
             for near in group.column("near").to_pylist():
                 at = np.searchsorted(ids, np.array(near or [], np.int64)).clip(max=len(ids) - 1)
                 graph.append(at[ids[at] == near] if near else np.empty(0, np.int64))  # neighbours in other shards are found there
-            own = group.column("shard")[0].as_py()
-            lower = sorted({s for all_ in group.column("all_shards").to_pylist() for s in all_ if s < own})
-            also = np.array([[s in all_ for s in lower] for all_ in map(set, group.column("all_shards").to_pylist())], bool)
+            also = _counted_before(group.column("shard")[0].as_py(), group.column("all_shards").to_pylist())
             part, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
             for i, near in enumerate(_found(units, graph, least)):
-                if len(near):
-                    # A pair that shares several shards counts in the lowest.
-                    links[i] = copies[near[~(also[near] & also[i]).any(axis=1)]].sum()
-                    joined = np.unique(part[np.append(near, i)])
-                    if len(joined) > 1:
-                        part[np.isin(part, joined)] = joined[0]
+                links[i] = copies[near[also[near] @ also[i] == 0]].sum()
+                _join(part, near, i)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[part]), pa.array(links)], names=["a", "b", "links"])
 
-    found = stored(members.repartition("shard").sortWithinPartitions("shard", "id").mapInArrow(search, "a bigint, b bigint, links bigint"), "links")
+    found = stored(members.repartition("shard").sortWithinPartitions("shard", "id").mapInArrow(search, "a bigint, b bigint, links bigint")
+                   .unionByName(in_full), "links")
     linked = classes.select("content", "id", "copies").join(found.groupBy("a").agg(F.sum("links").alias("links")), F.col("id") == F.col("a")).join(
         components(found.select("a", "b")), F.col("id") == F.col("node"), "left").select(
         "content", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))

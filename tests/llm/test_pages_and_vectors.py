@@ -55,6 +55,21 @@ def test_vector_links_reach_brute_force(spark, monkeypatch):
     assert embedding_duplicates.near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_near_copies_that_no_plane_cuts_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "SHARD", 100)
+    monkeypatch.setattr(embedding_duplicates, "BLOCK", 150)
+    rng = np.random.default_rng(5)
+    # One group of different vectors with a cosine of about 0.99, among others.
+    vectors = np.concatenate([rng.normal(size=64) + rng.normal(scale=0.1, size=(900, 64)), rng.normal(size=(300, 64))])
+    placed = embedding_duplicates._split(spark.createDataFrame(
+        [(i, "x", (v / np.linalg.norm(v)).tobytes()) for i, v in enumerate(vectors)], "id bigint, label string, unit binary"))
+    assert placed.where("id < 900").count() < 3 * 900
+    got = embedding_duplicates.near_duplicate_vectors(spark.createDataFrame(
+        [(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label string")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400), (500, 500), (None, 3)], "a bigint, b bigint")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 0) for i in range(201)} | {(400, 400), (500, 400)}
