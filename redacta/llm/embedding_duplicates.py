@@ -6,8 +6,9 @@ both sides, so shards overlap.  A large group of near copies lies next to every
 be cut; it is compared in full, each pair of its blocks in a task of its own.  Each other shard builds a flat graph: every vector's
 nearest neighbours, pruned so that no kept neighbour hides behind a closer one.  The shards'
 adjacency lists are united, and every vector is searched for in its shards: greedily from
-the medoid, then outwards through everything within range.  Each shard audits a share of its searches
-against brute force, and compares all its vectors in blocks if recall is too low.
+the medoid and the vector itself, then outwards through everything within range.  Each shard audits a share of its
+searches against brute force, and each label that was cut audits some vectors against all of its rows.  Where too many
+vectors miss a neighbour, all are compared in blocks.
 Links are confirmed by cosine in double precision.
 """
 
@@ -36,8 +37,10 @@ MARGIN = 0.04
 SAMPLED, LEFT = 128, 0.8
 #: Vectors in a block of a group that is compared in full.
 BLOCK = 8192
-#: One search in so many is audited, and the recall below which a shard is compared in blocks.
-AUDITED, LEAST_RECALL = 20, 0.98
+#: One search in so many is audited in a shard, and about so many vectors in a label that was cut.
+AUDITED, LABEL_AUDITED = 20, 256
+#: Share of audited vectors whose neighbours must all be found; below it, a shard or label is compared in blocks.
+LEAST_RECALL = 0.98
 
 
 def _unit(values: list[float | None] | None) -> np.ndarray | None:
@@ -153,12 +156,15 @@ def pruned_graph(units: np.ndarray) -> list[np.ndarray]:
 
 
 def range_search(units: np.ndarray, graph: list[np.ndarray], start: int, i: int, least: float) -> np.ndarray:
-    """Vectors with cosine ``least`` or more to vector ``i``: greedy from ``start``, then through all in range."""
+    """Vectors with cosine ``least`` or more to vector ``i``: greedy from ``start`` and ``i``, then through all in range."""
     target = units[i]
     seen = np.zeros(len(units), bool)
-    seen[start] = True
-    first = -float(units[start] @ target)
-    frontier, best, hits = [(first, start)], [-first], [start] if -first >= least else []
+    starts = sorted({start, i})
+    seen[starts] = True
+    best = (units[starts] @ target).tolist()
+    frontier = sorted((-near, j) for near, j in zip(best, starts))
+    hits = [j for near, j in zip(best, starts) if near >= least]
+    best.sort()
     while frontier:
         value, node = heapq.heappop(frontier)
         if len(best) >= BEAM and -value < best[0] and -value < least:
@@ -182,8 +188,9 @@ def _found(units: np.ndarray, graph: list[np.ndarray], least: float) -> Iterator
     for i in audited:
         near = units @ units[i] >= least
         near[i] = False
-        true += int(near.sum())
-        hits += len(range_search(units, graph, medoid, i, least))
+        if near.any():
+            true += 1
+            hits += len(range_search(units, graph, medoid, i, least)) == near.sum()
     if hits >= LEAST_RECALL * true:
         for i in range(len(units)):
             yield range_search(units, graph, medoid, i, least)
@@ -243,6 +250,30 @@ def _in_blocks(members: DataFrame, sizes: DataFrame, least: float) -> DataFrame:
             .repartition("task").sortWithinPartitions("task", "id").mapInArrow(compare, "a bigint, b bigint, links bigint"))
 
 
+def _incomplete(groups: DataFrame, sizes: DataFrame, found: DataFrame, least: float) -> DataFrame:
+    """Those of ``sizes`` (shard, count) in which too many vectors have fewer links in ``found`` than in truth."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs_by_key(batches, "task"):
+            ids, copies, asked = (np.array(group.column(c)) for c in ("id", "copies", "asked"))
+            units = np.array([np.frombuffer(u) for u in group.column("unit").to_pylist()])
+            rows, others = np.flatnonzero(asked), np.flatnonzero(~asked)
+            near = (units[rows] @ units[others].T >= least) & (ids[rows, None] != ids[others])
+            yield pa.RecordBatch.from_arrays([group.column("shard").combine_chunks().take(pa.array(rows)), pa.array(ids[rows]),
+                                              pa.array((near @ copies[others].astype(float)).astype(np.int64))], names=["shard", "a", "links"])
+
+    blocks = F.ceil(F.col("count") / BLOCK)
+    sized = groups.join(F.broadcast(sizes), "shard")
+    asked = sized.where(F.pmod(F.xxhash64("id", F.lit(-1)), F.lit(1 << 30)) < F.lit(float(LABEL_AUDITED << 30)) / F.col("count"))
+    rows = sized.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("asked", F.lit(False)).unionByName(
+        asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).withColumn("asked", F.lit(True)))
+    true = (rows.select(F.xxhash64("shard", "block").alias("task"), "shard", "id", "copies", "unit", "asked")
+            .repartition("task").sortWithinPartitions("task", "id").mapInArrow(count, "shard bigint, a bigint, links bigint")
+            .groupBy("shard", "a").agg(F.sum("links").alias("expected")).where("expected > 0"))
+    recall = true.join(found.groupBy("a").agg(F.sum("links").alias("links")), "a", "left").groupBy("shard").agg(
+        F.avg((F.coalesce("links", F.lit(0)) >= F.col("expected")).cast("double")).alias("recall"))
+    return sizes.join(recall.where(F.col("recall") < LEAST_RECALL), "shard").select("shard", "count")
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
                            label_col: str = "label") -> DataFrame:
     """One row per input row: ``vec_id, n_links, component_id, kept``.
@@ -300,6 +331,13 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
 
     found = stored(members.repartition("shard").sortWithinPartitions("shard", "id").mapInArrow(search, "a bigint, b bigint, links bigint")
                    .unionByName(in_full), "links")
+    groups = classes.select(F.xxhash64("label", F.length("unit")).alias("shard"), "id", "copies", "unit",
+                            F.array().cast("array<bigint>").alias("all_shards"))
+    cut = stored(groups.groupBy("shard").count().where(F.col("count") > SHARD), "cut")
+    again = stored(_incomplete(groups, cut, found, least), "incomplete")
+    if not again.isEmpty():
+        redone = groups.join(F.broadcast(again.select("shard")), "shard", "left_semi")
+        found = stored(found.join(redone.select(F.col("id").alias("a")), "a", "left_anti").unionByName(_in_blocks(redone, again, least)), "links")
     linked = classes.select("content", "id", "copies").join(found.groupBy("a").agg(F.sum("links").alias("links")), F.col("id") == F.col("a")).join(
         components(found.select("a", "b")), F.col("id") == F.col("node"), "left").select(
         "content", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))

@@ -70,6 +70,29 @@ def test_near_copies_that_no_plane_cuts_are_compared_in_blocks(spark, monkeypatc
     assert {r.vec_id: r.n_links for r in got} == dict(enumerate(((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()))
 
 
+def test_links_of_small_groups_are_found_beside_a_large_one():
+    rng = np.random.default_rng(6)
+    pairs = np.repeat(rng.normal(size=(100, 32)), 2, axis=0)
+    vectors = np.concatenate([rng.normal(size=32) + rng.normal(scale=0.02, size=(600, 32)), pairs])
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    graph = embedding_duplicates.pruned_graph(units)
+    graph[600:] = [np.empty(0, np.int64)] * 200  # no search reaches a pair
+    found = list(embedding_duplicates._found(units, graph, 0.98))
+    assert [len(near) for near in found] == ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
+def test_links_lost_between_shards_are_found_again(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "SHARD", 50)
+    monkeypatch.setattr(embedding_duplicates, "MARGIN", 0)  # planes part near vectors
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=(200, 16))
+    vectors = np.concatenate([base, base + rng.normal(scale=0.1, size=base.shape)])
+    got = embedding_duplicates.near_duplicate_vectors(spark.createDataFrame(
+        [(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label string")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400), (500, 500), (None, 3)], "a bigint, b bigint")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 0) for i in range(201)} | {(400, 400), (500, 400)}
