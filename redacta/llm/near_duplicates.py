@@ -9,7 +9,7 @@ confirmed on the full shingle sets.
 
 A bucket or cluster never has to fit in one task: large ones are cut into
 blocks that share some anchor members, and members still apart from the largest
-part are compared with every block afterwards.  Tasks emit spanning links, not
+part are compared with all others afterwards, two half blocks in a task.  Tasks emit spanning links, not
 all pairs, so their output grows with the members only.
 """
 
@@ -157,19 +157,23 @@ def _links(members: DataFrame, make: Callable[[list[bytes]], Callable], block_by
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     first = stored(run(cut.where("blocks = 1 or not anchor").withColumn("block", own).drop("anchor", "blocks").unionByName(
         cut.where("blocks > 1 and anchor").withColumn("block", every).drop("anchor", "blocks"))), "links")
-    # In cut groups, whoever is not in the largest part meets every block once more.
+    # In cut groups, whoever is not in the largest part meets every other member once more.
     part = components(first)
-    placed = (cut.where("blocks > 1").select("grp", "id", "blocks").join(part, F.col("id") == F.col("node"), "left")
-              .select("grp", "id", "blocks", F.coalesce("component", "id").alias("part")))
-    sizes = placed.groupBy("grp", "part").count()
-    largest = sizes.groupBy("grp").agg(F.max(F.struct("count", "part")).getField("part").alias("main"))
-    apart = stored(placed.join(largest, "grp").where("part != main").select("grp", "id"), "apart")
-    if apart.isEmpty():
+    placed = (cut.where("blocks > 1").select("grp", "id", F.length("payload").alias("size")).join(part, F.col("id") == F.col("node"), "left")
+              .select("grp", "id", "size", F.coalesce("component", "id").alias("part")))
+    sizes = placed.groupBy("grp", "part").agg(F.count("*").alias("count"), F.sum(F.col("size") + 64).alias("bytes"))
+    largest = sizes.groupBy("grp").agg(F.max(F.struct("count", "part", "bytes")).alias("main"), F.sum("bytes").alias("bytes"))
+    half = block_bytes / 2
+    halves = stored(largest.select("grp", F.col("main.part").alias("main"), F.ceil((F.col("bytes") - F.col("main.bytes")) / half).alias("apart"),
+                                   F.ceil(F.col("main.bytes") / half).alias("linked")).where("apart > 0"), "halves")
+    if halves.isEmpty():
         return first
-    again = cut.where("blocks > 1").join(apart.withColumn("out", F.lit(True)), ["grp", "id"], "left")
-    second = run(again.where("out is null").withColumn("block", own).select("grp", "id", "payload", "block").unionByName(
-        again.where("out").withColumn("block", every).select("grp", "id", "payload", "block")))
-    return first.unionByName(second)
+    # Half blocks of members apart are numbered from 0, those of the largest part follow; the latter do not meet each other.
+    dealt = placed.join(F.broadcast(halves) if halves.count() < 100_000 else halves, "grp").withColumn("out", F.col("part") != F.col("main")).select(
+        "grp", "id", F.when(F.col("out"), F.pmod(F.xxhash64("id"), "apart")).otherwise(F.col("apart") + F.pmod(F.xxhash64("id"), "linked")).alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.when(F.col("out"), F.col("apart") + F.col("linked")).otherwise(F.col("apart")) - 1)).alias("met"))
+    pairs = dealt.where("own != met").select("grp", "id", F.xxhash64(F.least("own", "met"), F.greatest("own", "met")).alias("block"))
+    return first.unionByName(run(pairs.join(cut.where("blocks > 1").select("grp", "id", "payload"), ["grp", "id"])))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle_words: int = 5,
