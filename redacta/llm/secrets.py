@@ -1,6 +1,7 @@
 """Secrets in text, with a random forest that removes false findings.
 
-Long tokens that hold a digit are candidates.  Each is described by its length,
+Candidates are keys of issued formats, all values assigned to a keyword such as
+``password``, and other long tokens that hold a digit.  Each is described by its length,
 its character transitions (how unlike the corpus' own words they are), the share
 of it covered by common words, what its path and source look like, and the words
 before it.  A forest trained on labelled findings then tells secrets from
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,11 +26,14 @@ from pyspark.sql import functions as F
 from redacta.llm.common import BROADCAST_ROWS, bound_text_batches, stored
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])(?=[^\s\d]{0,64}\d)[A-Za-z0-9+/_.@-]{8,}={0,2}")
-KEYWORDS = re.compile(r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential|auth|bearer|private)\W*$")
+NAMES = r"(?:pass(?:word|wd|phrase)?|pwd|(?:api|access|secret|private|auth)[_-]?key|secret|token|credentials?|auth(?:orization)?|bearer|private)"
+KEYWORDS = re.compile(rf"(?i){NAMES}\W*$")
+#: A value in quotes, or up to the next white space.
+ASSIGNED = re.compile(rf"""(?i){NAMES}["']?\s*(?:=>|:=|[=:])\s*(?:(?:bearer|basic)\s+)?(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""")
 HARMLESS = re.compile(r"(?i)\b(?:example|sample|dummy|test|placeholder|fixture|checksum|commit|version|isbn)\b")
 #: Formats whose issuers fix them: a token of such a form is a secret wherever it stands.
-ISSUED = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35}")
-FEATURES = ["length", "digits", "uppers", "changes", "surprise", "coverage", "path", "source", "keyword", "assigned", "harmless"]
+ISSUED = re.compile(r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])")
+FEATURES = ["length", "digits", "uppers", "changes", "surprise", "coverage", "path", "source", "keyword", "assigned", "harmless", "word"]
 #: Labelled findings that train the forest, at most about; texts that the word statistics come from, about.
 TRAINING_FINDINGS, SAMPLED_TEXTS = 20_000, 5_000
 COMMON_WORDS = 3_000
@@ -42,7 +47,7 @@ def word_statistics(docs: DataFrame, id_col: str, text_col: str, rows: int) -> t
     """
     part = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < F.lit(SAMPLED_TEXTS / max(rows, 1) * (1 << 20))
     words = (docs.where(part).select(F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+")).alias("w"))
-             .where("length(w) between 3 and 40").groupBy("w").count().orderBy(F.desc("count"), "w").limit(COMMON_WORDS).collect())
+             .where("length(w) between 3 and 40").groupBy("w").count().where("count > 1").orderBy(F.desc("count"), "w").limit(COMMON_WORDS).collect())
     pairs: Counter[str] = Counter()
     for r in words:
         for a, b in zip(r["w"], r["w"][1:]):
@@ -51,6 +56,31 @@ def word_statistics(docs: DataFrame, id_col: str, text_col: str, rows: int) -> t
     return frozenset(r["w"] for r in words), {p: -math.log2(n / total) for p, n in pairs.items()}
 
 
+def candidate_spans(text: str) -> list[tuple[int, int, bool]]:
+    """``start, end, issued`` of all candidates, in order and without overlap."""
+    known = [(*m.span(), True) for m in ISSUED.finditer(text)]
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:  # what ends a sentence or a bracket is not part of a bare value
+            end = start + len(text[start:end].rstrip(".,;:)]}>\"'"))
+        if end > start:
+            known.append((start, end, False))
+    spans: list[tuple[int, int, bool]] = []
+    for start, end, issued in sorted(known):
+        if spans and start < spans[-1][1]:
+            first, last, before = spans.pop()
+            start, end, issued = first, max(end, last), issued or before
+        spans.append((start, end, issued))
+    ends, rest = [end for _, end, _ in spans], []
+    for m in CANDIDATE.finditer(text):
+        at, i = m.start(), bisect_right(ends, m.start())
+        while i < len(spans) and spans[i][0] < m.end():
+            rest.append((at, spans[i][0], False))
+            at, i = spans[i][1], i + 1
+        rest.append((at, m.end(), False))
+    return sorted(spans + [s for s in rest if s[1] - s[0] >= 8])
+
+
 def describe(text: str, start: int, end: int, source: str, common: frozenset[str], surprise: dict[str, float]) -> list[float]:
     """The features of the candidate ``text[start:end]``, in the order of ``FEATURES``."""
     token, before = text[start:end], text[max(0, start - 40):start]
@@ -67,7 +97,7 @@ def describe(text: str, start: int, end: int, source: str, common: frozenset[str
             sum(surprise.get(a + b, 20.0) for a, b in zip(low, low[1:])) / size,
             sum(covered) / size, float(token.count("/") + token.count(".") + token.count("@")),
             float(bool(HARMLESS.search(source))), float(bool(KEYWORDS.search(before))),
-            float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(bool(HARMLESS.search(before)))]
+            float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(bool(HARMLESS.search(before))), float(low in common)]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str | None = "source") -> DataFrame:
@@ -85,9 +115,8 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in batches:
             rows = []
             for name, key, text, source in zip(*(c.to_pylist() for c in batch.columns)):
-                for m in CANDIDATE.finditer(text):
-                    rows.append((name, key, m.start(), m.end(), bool(ISSUED.fullmatch(m.group())),
-                                 *describe(text, m.start(), m.end(), source, common, surprise)))
+                for start, end, issued in candidate_spans(text):
+                    rows.append((name, key, start, end, issued, *describe(text, start, end, source, common, surprise)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], names=[n for n, _ in fields])
 
@@ -95,14 +124,15 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source = F.coalesce(F.col(source_col).cast("string"), F.lit("")) if source_col else F.lit("")
     kinds = {pa.int64(): "bigint", pa.bool_(): "boolean", pa.float64(): "double"}
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"),
-                       source.alias("source")).where(r"text rlike '[0-9]'").mapInArrow(find, ", ".join(f"`{n}` {kinds[t]}" for n, t in fields))
+                       source.alias("source")).where("text is not null").mapInArrow(find, ", ".join(f"`{n}` {kinds[t]}" for n, t in fields))
 
 
 def label_by_form(found: DataFrame) -> DataFrame:
-    """Label clear cases: issued formats and random tokens assigned to a keyword are secrets;
-    numbers, addresses, links and tokens made of common words without a keyword are not."""
+    """Label clear cases: issued formats, random tokens after a keyword and long values assigned to one are secrets;
+    common words are not, nor are numbers, addresses, links and tokens made of common words without a keyword."""
     random = "changes > 0.15 and coverage < 0.5 and length >= 12"
-    return found.withColumn("label", F.expr(f"""case when issued or (keyword = 1 and harmless = 0 and {random}) then 1.0
+    return found.withColumn("label", F.expr(f"""case when issued then 1.0 when word = 1 then 0.0
+        when keyword = 1 and harmless = 0 and (({random}) or (assigned = 1 and length >= 8)) then 1.0
         when keyword = 0 and (digits > 0.6 or path > 0 or coverage >= 0.5 or length < 12) then 0.0 end"""))
 
 
@@ -122,13 +152,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     columns = ["doc_id", "text_key", "start", "end"]
     if len(counts) < 2:
         only = float(max(counts, default=0.0))
-        return found.select(*columns, F.lit(only).alias("score")).where(F.col("score") >= least_score)
+        return found.select(*columns, F.when(F.col("issued"), 1.0).otherwise(only).alias("score")).where(F.col("score") >= least_score)
     share = F.when(F.col("label") == 1, TRAINING_FINDINGS / 2 / counts[1.0]).otherwise(TRAINING_FINDINGS / 2 / counts[0.0])
     sample = known.where(F.pmod(F.xxhash64(*columns), F.lit(1 << 20)) < share * (1 << 20))
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = stored(vector.transform(sample.coalesce(1).sortWithinPartitions(*columns)).select("features", "label"), "findings")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=5, featuresCol="features", labelCol="label").fit(train)
-    scored = forest.transform(vector.transform(found)).select(*columns, vector_to_array("probability")[1].alias("score"))
+    scored = forest.transform(vector.transform(found)).select(
+        *columns, F.when(F.col("issued"), 1.0).otherwise(vector_to_array("probability")[1]).alias("score"))
     return scored.where(F.col("score") >= least_score)
 
 
