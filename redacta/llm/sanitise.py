@@ -1,7 +1,7 @@
 """Personal data in text, and terms that give its owners away.
 
 Addresses, card and phone numbers are found by pattern.  Each value found is a
-protected entity.  Across the corpus, the terms standing near an entity are counted: a term that
+protected entity.  Across the corpus, the terms in the documents of an entity are counted: a term that
 hardly occurs without the entity discloses it.  With p(e) the share of documents that hold entity e and
 p(e|t) that among documents with term t, the disclosed share of the entity's information is
 PMI(e;t) / IC(e) = 1 - log p(e|t) / log p(e).  Terms above the threshold are protected too.
@@ -26,8 +26,8 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-#: Code points on each side of an entity that count as near it, and the least contexts that make evidence.
-NEAR, LEAST_CONTEXTS = 60, 3
+#: The fewest different texts that make evidence.
+LEAST_CONTEXTS = 3
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -67,29 +67,40 @@ def find_entities(text: Column) -> Column:
     return F.sort_array(F.concat(*spans))
 
 
-def disclosing_terms(found: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _terms(text: str) -> Column:
+    """The distinct words of a text, in lower case."""
+    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda t: t != "")
+
+
+def disclosing_terms(found: DataFrame, threshold: float) -> DataFrame:
     """``entity, term`` of terms that disclose at least ``threshold`` of an entity's information.
 
-    ``found`` has ``row, entity, near`` (the text around) and ``copies``, the documents with that text.
-    Equal surroundings count as one context, so that copies of one document are no evidence.
+    ``found`` (stored) has a row per document: ``row``, a hash of its text, its ``entities``, and ``rest``, the text without them.
+    Equal texts count as one context, so that copies of one document are no evidence.
     """
-    near = found.select("entity", "row", "copies", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(
-        F.split(F.lower("near"), r"[^\p{L}]+"))).alias("term")).where("length(term) >= 4")
-    each = near.groupBy("entity", "term", "row").agg(F.max("copies").alias("copies"), F.min("context").alias("context"))
-    rows = texts.count()
-    entities = found.select("entity", "row", "copies").distinct().groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    # A term is in at least the documents that have it near any entity; this alone rules out common words.
-    near_any = each.groupBy("term", "row").agg(F.max("copies").alias("copies")).groupBy("term").agg(F.sum("copies").alias("with_term"))
-    together = each.groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.sum("copies").alias("both")).where(
-        F.col("contexts") >= LEAST_CONTEXTS).join(entities, "entity").where(F.col("with_entity") < rows)
+    rows = found.count()
+    texts = found.where(F.size("entities") > 0).groupBy("row").agg(
+        F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("rest").alias("rest"))
+    each = texts.select("row", "copies", F.explode("entities").alias("entity"))
+    # Only entities in several texts can have evidence.
+    entities = stored(each.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("contexts")).where(
+        (F.col("contexts") >= LEAST_CONTEXTS) & (F.col("with_entity") < rows)).drop("contexts"), "repeated")
+    held = each.join(F.broadcast(entities) if entities.count() <= BROADCAST_ROWS // 10 else entities, "entity", "left_semi").groupBy("row").agg(
+        F.collect_list("entity").alias("held"))
+    words = stored(texts.join(held, "row").select("copies", "held", _terms("rest").alias("terms")), "words")
+    # A term is in at least the documents that have it beside any entity; this alone rules out common words.
+    beside_any = words.select("copies", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("copies").alias("with_term"))
+    together = (words.select("copies", "terms", F.explode("held").alias("entity")).select("entity", "copies", F.explode("terms").alias("term"))
+                .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("copies").alias("both"))
+                .where(F.col("contexts") >= LEAST_CONTEXTS).join(entities, "entity"))
     disclosed = 1 - F.log(F.col("both") / F.col("with_term")) / F.log(F.col("with_entity") / F.lit(rows))
-    likely = stored(together.join(near_any, "term").where(disclosed >= threshold).drop("with_term"), "likely")
+    likely = stored(together.join(beside_any, "term").where(disclosed >= threshold).drop("with_term"), "likely")
     if likely.isEmpty():
         return likely.select("entity", "term")
     terms = stored(likely.select("term").distinct(), "terms")
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     small = terms.count() <= BROADCAST_ROWS // 10
-    documents = words.join(F.broadcast(terms) if small else terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
+    documents = found.select(F.explode(_terms("rest")).alias("term")).join(
+        F.broadcast(terms) if small else terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
     return likely.join(documents, "term").where(disclosed >= threshold).select("entity", "term")
 
 
@@ -101,17 +112,15 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
                         F.xxhash64(F.col(text_col).cast("string")).alias("row"))
-    around = F.transform("base", lambda s: F.struct(
-        F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"])).alias("entity"),
-        F.concat_ws(" ", F.substring("text", F.greatest(s["start"] - NEAR, F.lit(0)) + 1, F.least(s["start"], F.lit(NEAR))),
-                    F.substring("text", s["end"] + 1, F.lit(NEAR))).alias("near")))
-    found = stored(texts.withColumn("base", find_entities(F.col("text"))).select("doc_id", "row", "base", around.alias("around")), "entities")
-    entities = found.where(F.size("around") > 0).groupBy("row", "around").agg(F.count("*").alias("copies")).select(
-        "row", "copies", F.explode("around").alias("a")).select("row", "copies", "a.*")
-    terms = stored(disclosing_terms(entities, texts, threshold), "disclosing")
+    names = F.array_distinct(F.transform("base", lambda s: F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"]))))
+    marks = r"\[(?:" + "|".join(k.upper() for k in PATTERNS) + r")\]"
+    rest = F.when(F.size("base") > 0, F.regexp_replace(sanitised(F.col("text"), F.col("base")), marks, " ")).otherwise(F.col("text"))
+    found = stored(texts.withColumn("base", find_entities(F.col("text"))).select(
+        "doc_id", "row", "base", names.alias("entities"), rest.alias("rest")), "entities")
+    terms = stored(disclosing_terms(found, threshold), "disclosing")
     if terms.isEmpty():
         return found.select("doc_id", "base", F.col("base").alias("spans"))
-    per_row = stored(entities.select("row", "entity").distinct().join(terms, "entity").groupBy("row").agg(
+    per_row = stored(found.select("row", F.explode("entities").alias("entity")).distinct().join(terms, "entity").groupBy("row").agg(
         F.concat(F.lit(r"(?i)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("pattern")), "patterns")
     more = texts.join(F.broadcast(per_row) if per_row.count() <= BROADCAST_ROWS // 10 else per_row, "row").select(
         "row", spans_of(F.col("text"), F.col("pattern"), "term").alias("more")).dropDuplicates(["row"])
