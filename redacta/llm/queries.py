@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redacta import workspace
-from redacta.llm import byte_bpe, embedding_duplicates, fingerprints, language_id, mixing, near_duplicates, sanitise, secrets, token_files, warc
+from redacta.llm import byte_bpe, embedding_duplicates, fingerprints, language_id, licenses, mixing, near_duplicates, sanitise, secrets, token_files, warc, whitening
 from redacta.llm.common import stored
 from redacta.sources.tables import load
 
@@ -80,3 +80,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.98 or more, as links and components."""
     return embedding_duplicates.near_duplicate_vectors(load(spark, folder, "embeddings"), least=0.98)
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, and where phrases that name one by themselves stand."""
+    return licenses.summary(licenses.license_places(load(spark, folder, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their 16 main components, each scaled to variance 1."""
+    return whitening.whitened(load(spark, folder, "embeddings"))
