@@ -1,22 +1,22 @@
 """Keyed upserts: precombine, merge, and rewriting only the touched partitions.
 
 A keyed write replaces rows whose key exists, inserts the others and keeps the
-rest.  Parquet has no row-level update, so a table written by this library is
-partitioned by a hash bucket of its key (``sources.tables.write_bucketed``) and
-an upsert rewrites just the buckets holding changed keys:
-
-1. the merged content of the touched buckets is staged in a work folder;
-2. those buckets of the table are overwritten from the staged copy with
-   dynamic partition overwrite, leaving all other buckets' files alone.
-
-Rerunning step 2 from a complete staged copy gives the same table, so a job
-that fails between the steps can resume without recomputing the merge against
-already changed data.  Writing to another location (``dest``) is also
-supported; overwriting the folder being read is refused.
+rest.  Parquet has no row-level update, so an upsert rewrites the partitions that
+hold changed keys: those of the table's own partition column, or the hash buckets of the key
+(``sources.tables.write_bucketed``).
+
+1. The merged content of the touched partitions is staged in a work folder.
+2. Each staged folder is moved into the table, after the one it replaces was moved aside.
+
+So every row is written once.  A job that fails goes on where it stopped: with the
+complete staged copy, whose folders are gone from it once they are in place.  Writing to
+another location (``dest``) is also supported; overwriting the folder being read is refused.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,21 +75,14 @@ def touched_buckets(spark: SparkSession, changed_keys: DataFrame, config: Erasur
     return sorted(r["b"] for r in rows)
 
 
-def staged_buckets(spark: SparkSession, stage_path: str, config: ErasureConfig) -> list[int]:
-    """Buckets held by a staged copy (its partition folders)."""
-    prefix = f"{config.bucket_column}="
-    return sorted(int(n[len(prefix):]) for n in workspace.subfolders(spark, stage_path) if n.startswith(prefix))
-
-
 def stage_merge(spark: SparkSession, table_path: str, merged_of, changed_keys: DataFrame,
-                stage_path: str, config: ErasureConfig = DEFAULT_CONFIG, schema=None) -> list[int]:
+                stage_path: str, config: ErasureConfig = DEFAULT_CONFIG, schema=None) -> None:
     """Stage the merged content of the buckets that ``changed_keys`` touch.
 
     ``merged_of(current)`` maps the current rows of those buckets to their new
     rows; ``changed_keys`` holds the changed record keys.  Skipped when a
     complete staged copy already exists, which is what makes a restart
-    resume instead of merging against already rewritten buckets.  Returns the
-    touched buckets, read back from the staged copy's partition folders.
+    resume instead of merging against already rewritten buckets.
     """
     config = with_table_buckets(spark, table_path, config)
     if not workspace.is_complete(spark, stage_path):
@@ -99,22 +92,31 @@ def stage_merge(spark: SparkSession, table_path: str, merged_of, changed_keys: D
         current = reader.parquet(table_path).filter(F.col(b).isin(touched))
         (merged_of(current).repartition(max(1, len(touched)), b)
          .write.mode("overwrite").partitionBy(b).parquet(stage_path))
-    return staged_buckets(spark, stage_path, config)
 
 
-def overwrite_buckets(spark: SparkSession, table_path: str, stage_path: str, touched: list[int],
-                      config: ErasureConfig = DEFAULT_CONFIG) -> None:
-    """Replace the touched buckets of the table with the staged copy (idempotent).
+def publish(spark: SparkSession, stage_path: str, table_path: str) -> None:
+    """Move the partition folders of a complete staged copy into the table, in place of those it holds.
 
-    The staged copy already holds each bucket in its own files, so it is
-    copied without another shuffle.
+    A folder being replaced is moved aside first.  Running this again after a failure moves what is left.
+    A staged copy in another file system is written into the table instead.
     """
-    if not touched:
+    names = [n for n in workspace.subfolders(spark, stage_path) if "=" in n]
+    if not names:
         return
-    b = config.bucket_column
-    (spark.read.parquet(stage_path)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(b).parquet(table_path))
+    if not workspace.same_store(spark, stage_path, table_path):
+        (read_partitioned(spark, stage_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(names[0].split("=")[0]).parquet(table_path))
+        return
+
+    def swap(name: str) -> None:
+        here, aside = f"{table_path.rstrip('/')}/{name}", f"{stage_path}/_replaced/{name}"
+        if workspace.exists(spark, here) and not workspace.exists(spark, aside):
+            workspace.rename(spark, here, aside)
+        workspace.rename(spark, f"{stage_path}/{name}", here)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(swap, names))
+    workspace.delete_own(spark, f"{stage_path}/_replaced")
 
 
 def in_partitions(table: DataFrame, changed: DataFrame, partition_by: str) -> DataFrame:
@@ -128,25 +130,29 @@ def in_partitions(table: DataFrame, changed: DataFrame, partition_by: str) -> Da
 
 
 def rewrite_partitions(spark: SparkSession, table_path: str, merged_of, changed: DataFrame, partition_by: str,
-                       stage_path: str) -> None:
+                       stage_path: str, left: DataFrame | None = None) -> None:
     """Replace the partitions that ``changed`` names by ``merged_of(their rows)``, through a staged copy.
 
-    For tables partitioned by a column of their own.  ``merged_of`` must leave every row in its
-    partition.  A rerun goes on from a complete staged copy.
+    ``left`` names the folders (column ``folder``) that rows may have left for another; those without rows become
+    empty.  A rerun goes on from a complete staged copy.
     """
     if not workspace.is_complete(spark, stage_path):
         current = in_partitions(read_partitioned(spark, table_path), changed, partition_by)
         # Rebalancing joins small pieces of a partition and splits a large one over several tasks.
         (merged_of(current).hint("rebalance", F.col(partition_by))
          .write.mode("overwrite").partitionBy(partition_by).parquet(stage_path))
-    if workspace.subfolders(spark, stage_path):
-        (read_partitioned(spark, stage_path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(table_path))
+    if left is not None and not workspace.exists(spark, f"{stage_path}/_EMPTIED"):
+        without = {r["folder"] for r in left.select("folder").distinct().collect()} - set(workspace.subfolders(spark, stage_path))
+        empty = read_partitioned(spark, table_path).drop(partition_by).limit(0)
+        for name in sorted(without):
+            empty.write.mode("overwrite").parquet(f"{stage_path}/{name}")
+        workspace.write_marker(spark, f"{stage_path}/_EMPTIED")
+    publish(spark, stage_path, table_path)
 
 
 def write_back(spark: SparkSession, table_path: str, updates: DataFrame, keys=None,
                work_dir: str | None = None, config: ErasureConfig = DEFAULT_CONFIG,
-               dest: str | None = None, partition_by: str | None = None) -> list[int] | None:
+               dest: str | None = None, partition_by: str | None = None) -> None:
     """Persist an upsert of ``updates`` (one row per key) into a stored table.
 
     In place (``dest`` is None): only the touched buckets are rewritten, through
@@ -163,7 +169,7 @@ def write_back(spark: SparkSession, table_path: str, updates: DataFrame, keys=No
             raise ValueError("dest must differ from the table being read")
         base = spark.read.parquet(table_path)
         upsert(base, updates, keys).write.mode("overwrite").parquet(dest)
-        return None
+        return
     if work_dir is None:
         raise ValueError("an in-place write needs a work_dir for its staged copy")
     if partition_by is not None:
@@ -176,15 +182,13 @@ def write_back(spark: SparkSession, table_path: str, updates: DataFrame, keys=No
 
         rewrite_partitions(spark, table_path, merged, named, partition_by, f"{work_dir}/staged")
         workspace.delete_own(spark, f"{work_dir}/staged")
-        return None
+        return
     config = with_table_buckets(spark, table_path, config)
     b = config.bucket_column
     keyed = updates if b in updates.columns else updates.withColumn(b, bucket_of(config.key, config.buckets))
-    touched = stage_merge(spark, table_path, lambda current: upsert(current, keyed, keys),
-                          updates.select(*keys), f"{work_dir}/staged", config)
-    overwrite_buckets(spark, table_path, f"{work_dir}/staged", touched, config)
+    stage_merge(spark, table_path, lambda current: upsert(current, keyed, keys), updates.select(*keys), f"{work_dir}/staged", config)
+    publish(spark, f"{work_dir}/staged", table_path)
     workspace.delete_own(spark, f"{work_dir}/staged")  # a rerun merges the same rows again, to the same table
-    return touched
 
 
 def merge_moving(spark: SparkSession, table_path: str, updates: DataFrame, key: str, partition_by: str,
@@ -207,12 +211,8 @@ def merge_moving(spark: SparkSession, table_path: str, updates: DataFrame, key:
          .withColumn("known", F.coalesce("known", F.lit(False))).write.mode("overwrite").parquet(moves_path))
     moves = spark.read.parquet(moves_path)
     places = moves.select(F.col("new_place").alias(partition_by)).union(moves.filter("known").select("old_place"))
-    rewrite_partitions(spark, table_path, lambda current: upsert(current, named, key), places, partition_by, staged)
-    # An overwrite by partition leaves those alone that lost all their rows.
-    left = {r[0] for r in moves.filter("known").select("old_folder").distinct().collect()} - set(workspace.subfolders(spark, staged))
-    empty = read_partitioned(spark, table_path).drop(partition_by).limit(0)
-    for name in sorted(left):
-        empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{name}")
+    rewrite_partitions(spark, table_path, lambda current: upsert(current, named, key), places, partition_by, staged,
+                       left=moves.filter("known").select(F.col("old_folder").alias("folder")))
     workspace.delete_own(spark, staged)
     return moves.drop("old_folder")
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redacta import submit, workspace
+from redacta import submit, submit_drain, workspace
 from redacta.config import DEFAULT_CONFIG
 from redacta.operators.changes import as_table_rows, winning_changes
 from redacta.operators.upsert import merge_moving
+from redacta.plans.drain import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA
 from redacta.queries.changes import WINNERS_CTE, changes
 from redacta.queries.common import deliveries, records
-from redacta.queries.oracle import PARSED_DELIVERIES_CTE
-from redacta.sources.reports import REPORT_FILE
+from redacta.queries.drain import drain_layout, establish_queue_tables
+from redacta.queries.oracle import DRAIN_PAIRS_CTE, PARSED_DELIVERIES_CTE
 from redacta.sources.requests import stage_requests
 from redacta.sources.tables import read_partitioned
 
@@ -74,8 +75,7 @@ def submit_erasure_job(spark: SparkSession, folder: str) -> DataFrame:
     run = workspace.new_run_dir(spark, "submit")
     table = establish_partitioned_table(spark, folder, f"{run}/clients")
     stage_requests(deliveries(spark, folder), f"{run}/requests")
-    submit.main(["--requests", f"{run}/requests", "--table", table, "--report", f"{run}/report/{REPORT_FILE}",
-                 "--work", f"{run}/work", "--partition-by", PARTITION])
+    submit.main(["--requests", f"{run}/requests", "--table", table, "--report", f"{run}/report", "--partition-by", PARTITION])
     workspace.delete_own(spark, f"{run}/requests")
     erased = F.col("ssn") == DEFAULT_CONFIG.sentinel
     before = records(spark, folder).filter(erased).select("token_id", F.lit(True).alias("before"))
@@ -93,3 +93,30 @@ after AS (SELECT ibge_code, coalesce(ssn = 'null', false) AS before,
 SELECT ibge_code, count(*) AS records, count(*) FILTER (erased) AS erased, count(*) FILTER (erased AND NOT before) AS newly_erased
 FROM after GROUP BY ibge_code
 """
+
+
+def submit_drain_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the drain command on a table partitioned by municipality; what it did per batch, as the run stored it."""
+    run = workspace.new_run_dir(spark, "submit-drain")
+    layout = drain_layout(run)
+    establish_partitioned_table(spark, folder, layout.table)
+    establish_queue_tables(spark, folder, layout)
+    submit_drain.main(["--queue", f"{folder.rstrip('/')}/request_messages.parquet", "--acks", layout.acks, "--table", layout.table,
+                       "--ledger", layout.ledger, "--report", layout.reports, "--partition-by", PARTITION])
+    return spark.read.schema(ACCOUNT_SCHEMA).parquet(f"{layout.reports}/_work/drained_batches").select("batch_no", *ACCOUNT_COLUMNS)
+
+
+SUBMIT_DRAIN_JOB_SQL = f"""
+WITH {PARSED_DELIVERIES_CTE}, {DRAIN_PAIRS_CTE},
+pending AS (SELECT * FROM deliveries d WHERE NOT EXISTS (SELECT 1 FROM request_acks a WHERE a.receipt_handle = d.receipt_handle)),
+named AS (SELECT ssn, min(batch_no) AS batch_no FROM pend WHERE ssn IS NOT NULL AND ssn <> 'null' GROUP BY ssn),
+erased AS (SELECT n.batch_no, count(*) AS n FROM pii_records p JOIN named n ON n.ssn = p.ssn GROUP BY n.batch_no),
+final AS (SELECT p.batch_no, p.Hash, bool_or(q.Hash IS NOT NULL) AS ok
+          FROM pend p LEFT JOIN (SELECT DISTINCT Hash, batch_no FROM pairs) q ON q.Hash = p.Hash AND q.batch_no = p.batch_no
+          WHERE p.Hash IS NOT NULL GROUP BY p.batch_no, p.Hash),
+outcome AS (SELECT batch_no, count(*) FILTER (ok) AS succeeded, count(*) FILTER (NOT ok) AS failed FROM final GROUP BY batch_no)
+SELECT d.batch_no, count(*) AS deliveries, count(*) FILTER (NOT d.valid) AS malformed, coalesce(any_value(e.n), 0) AS records_erased,
+       coalesce(any_value(o.succeeded), 0) AS succeeded, coalesce(any_value(o.failed), 0) AS failed
+FROM pending d LEFT JOIN erased e ON e.batch_no = d.batch_no LEFT JOIN outcome o ON o.batch_no = d.batch_no
+GROUP BY d.batch_no
+"""

@@ -60,6 +60,12 @@ def write_bucketed(df: DataFrame, path: str, config: ErasureConfig = DEFAULT_CON
     return n
 
 
+def start_bucketed(spark: SparkSession, schema: str, path: str, config: ErasureConfig = DEFAULT_CONFIG) -> None:
+    """An empty table in the bucketed layout; its one empty bucket keeps the columns."""
+    spark.createDataFrame([], schema).write.parquet(f"{path.rstrip('/')}/{config.bucket_column}=0")
+    workspace.write_text(spark, f"{path.rstrip('/')}/{BUCKETS_FILE}", str(config.buckets))
+
+
 def with_table_buckets(spark: SparkSession, path: str, config: ErasureConfig = DEFAULT_CONFIG) -> ErasureConfig:
     """``config`` with the bucket count recorded by the table at ``path``.
 

@@ -24,7 +24,7 @@ from redacta import workspace
 from redacta.config import DEFAULT_CONFIG, ErasureConfig
 from redacta.operators.changes import as_table_rows, winning_changes
 from redacta.operators.masking import mask_columns
-from redacta.operators.upsert import overwrite_buckets, reject_null_keys, stage_merge, upsert
+from redacta.operators.upsert import publish, reject_null_keys, stage_merge, upsert
 from redacta.sources.tables import bucket_of, with_table_buckets
 
 APPLIED_AT = "applied_changed_at"
@@ -79,9 +79,9 @@ def apply_changes_batch(spark: SparkSession, changes: DataFrame, table_path: str
         mask_requested(winning, subjects, config).write.mode("overwrite").parquet(win_path)
     winners = spark.read.parquet(win_path)
     stage = f"{work_dir}/staged"
-    touched = stage_merge(spark, table_path, lambda cur: merge_micro_batch(cur, winners, config),
-                          winners.select(config.key), stage, config)
-    overwrite_buckets(spark, table_path, stage, touched, config)
+    stage_merge(spark, table_path, lambda cur: merge_micro_batch(cur, winners, config),
+                winners.select(config.key), stage, config)
+    publish(spark, stage, table_path)
     workspace.write_marker(spark, done)
     workspace.delete_own(spark, stage)
     workspace.delete_own(spark, win_path)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from redacta import workspace
 from redacta.config import ErasureConfig
 from redacta.operators.ledger import current_ledger
-from redacta.operators.upsert import overwrite_buckets, stage_merge
+from redacta.operators.upsert import publish, stage_merge
 from redacta.sources.requests import parse_deliveries
 from redacta.sources.tables import bucket_of, with_table_buckets
 
@@ -87,9 +87,9 @@ def compact_ledger_batch(spark: SparkSession, batch: DataFrame, ledger_path: str
         return current_ledger(both).withColumn(config.bucket_column, bucket_of(config.key, config.buckets))
 
     stage = f"{work_dir}/staged"
-    touched = stage_merge(spark, ledger_path, merged_of, incoming.select("hash"), stage, config,
-                          schema=f"{LEDGER_SCHEMA}, {config.bucket_column} int")
-    overwrite_buckets(spark, ledger_path, stage, touched, config)
+    stage_merge(spark, ledger_path, merged_of, incoming.select("hash"), stage, config,
+                schema=f"{LEDGER_SCHEMA}, {config.bucket_column} int")
+    publish(spark, stage, ledger_path)
     workspace.write_marker(spark, f"{work_dir}/_DONE")
 
 

@@ -92,6 +92,23 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the file ``src`` to ``dst``, in place of a file of that name."""
+    jvm = spark.sparkContext._jvm
+    fs, jsrc = _fs(spark, src)
+    jdst = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(jdst.getParent())
+    kind = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(fs.makeQualified(jsrc), fs.makeQualified(jdst), options)
+
+
+def same_store(spark: SparkSession, a: str, b: str) -> bool:
+    """True when files can be moved from ``a`` to ``b``, as both lie in one file system."""
+    return _fs(spark, a)[0].getUri().equals(_fs(spark, b)[0].getUri())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small metadata file (replacing it)."""
     fs, jpath = _fs(spark, path)

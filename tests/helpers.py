@@ -39,3 +39,24 @@ def assert_same(df, folder: str, sql: str) -> None:
     want = rows_of(expected)
     assert len(got) == len(want)
     assert got == want
+
+
+def files_with(spark, folder: str, values: list[str], skip: str | None = None) -> list[str]:
+    """Files under ``folder`` that hold one of the values: in a text column if Parquet, else anywhere in the text."""
+    found = []
+    for top, _, names in os.walk(folder.removeprefix("file:")):
+        for name in names:
+            path = os.path.join(top, name)
+            if name.endswith(".crc") or skip and path.startswith(skip.removeprefix("file:")):
+                continue
+            if name.endswith(".parquet"):
+                held = duckdb.sql(f"SELECT * FROM read_parquet('{path}', hive_partitioning = false)").fetchall()
+                cells = {str(c) for row in held for c in row if c is not None}
+                hit = any(v in cells for v in values) or any(v in c for c in cells for v in values if len(c) < 2000 and '"' in c)
+            else:
+                with open(path, encoding="utf-8", errors="replace") as file:
+                    text = file.read()
+                hit = any(v in text for v in values)
+            if hit:
+                found.append(path)
+    return found

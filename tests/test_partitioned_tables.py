@@ -30,19 +30,65 @@ def test_command_erases_a_partitioned_table_in_place(spark, scratch, table):
     folders = workspace.subfolders(spark, table)
     # Made-up requests, one of them not JSON.
     spark.createDataFrame([('{"ssn":"111","Hash":"a"}',), ('{"ssn":"999","Hash":"b"}',), ("broken",)], "value string").write.text(f"{scratch}/in")
-    submit.main(["--requests", f"{scratch}/in", "--table", table, "--report", f"{scratch}/report.json", "--work", f"{scratch}/work",
+    submit.main(["--requests", f"{scratch}/in", "--table", table, "--report", f"{scratch}/report", "--work", f"{scratch}/work",
                  "--partition-by", "month"])
     stored = {r.token_id: (r.ssn, r.name, r.month) for r in read_partitioned(spark, table).collect()}
     assert stored == {"t1": ("null", "null", "01"), "t2": ("222", "t2 secret", "01"), "t3": ("null", "null", None),
                       "t4": ("444", "t4 secret", "02"), "t5": (None, "t5 secret", "03")}
     assert workspace.subfolders(spark, table) == folders
     assert workspace.list_files(spark, f"{table}/month=02") == untouched
-    assert sorted(map(tuple, read_report(spark, f"{scratch}/report.json").collect())) == [("a", "SUCESSO"), ("a", "SUCESSO"), ("b", "FALHA")]
+    assert sorted(map(tuple, read_report(spark, f"{scratch}/report/erasure_report.json").collect())) == [("a", "SUCESSO"), ("a", "SUCESSO"), ("b", "FALHA")]
     assert [r.body for r in spark.read.parquet(f"{scratch}/work/quarantine").collect()] == ["broken"]
     assert not workspace.exists(spark, f"{scratch}/work/staged")
 
 
+def _submitted(spark, scratch, table, name, ssn, *more):
+    # A made-up request.
+    spark.createDataFrame([(f'{{"ssn":"{ssn}","Hash":"{name}"}}',)], "value string").write.mode("overwrite").text(f"{scratch}/in")
+    submit.main(["--requests", f"{scratch}/in", "--table", table, "--report", f"{scratch}/report", "--partition-by", "month", *more])
+    return [tuple(r) for r in read_report(spark, f"{scratch}/report/erasure_report.json").collect()]
+
+
+def test_later_requests_at_the_same_paths_are_erased_too(spark, scratch, table):
+    assert _submitted(spark, scratch, table, "a", "222") == [("a", "SUCESSO")]
+    assert _submitted(spark, scratch, table, "b", "444") == [("b", "SUCESSO")]
+    assert _submitted(spark, scratch, table, "b", "444") == [("b", "FALHA")]  # erased before
+    assert _submitted(spark, scratch, table, "c", "111", "--work", f"{scratch}/work") == [("c", "SUCESSO")] * 2
+    assert _submitted(spark, scratch, table, "d", "444", "--work", f"{scratch}/work") == [("d", "FALHA")]
+    assert {r.ssn for r in read_partitioned(spark, table).collect()} == {"null", None}
+
+
+def test_work_folder_of_an_unfinished_run_for_other_requests_is_refused(spark, scratch, table, monkeypatch):
+    with monkeypatch.context() as failing:
+        failing.setattr(upsert, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            _submitted(spark, scratch, table, "a", "222", "--work", f"{scratch}/work")
+    with pytest.raises(ValueError, match="other requests"):
+        _submitted(spark, scratch, table, "b", "444", "--work", f"{scratch}/work")
+    assert _submitted(spark, scratch, table, "a", "222", "--work", f"{scratch}/work") == [("a", "SUCESSO")]
+
+
+@pytest.mark.parametrize("moves", range(1, 5))
+def test_a_crash_at_any_move_loses_nothing(spark, scratch, table, monkeypatch, moves):
+    updates = spark.createDataFrame([("t2", "new", "01"), ("t3", "new", None), ("t6", "new", "04")], "token_id string, ssn string, month string")
+    real, left = workspace.rename, iter(range(moves))
+
+    def crashing(*args):
+        if next(left, None) is None:
+            raise OSError("simulated crash")
+        real(*args)
+
+    with monkeypatch.context() as failing:
+        failing.setattr(upsert.workspace, "rename", crashing)
+        with pytest.raises(OSError):
+            write_back(spark, table, updates, work_dir=f"{scratch}/work", partition_by="month")
+    write_back(spark, table, updates, work_dir=f"{scratch}/work", partition_by="month")
+    assert {(r.token_id, r.ssn, r.month) for r in read_partitioned(spark, table).collect()} == {
+        ("t1", "111", "01"), ("t2", "new", "01"), ("t3", "new", None), ("t4", "444", "02"), ("t5", None, "03"), ("t6", "new", "04")}
+
+
 def test_a_masked_partition_column_is_refused(spark, scratch, table):
+    spark.createDataFrame([("{}",)], "value string").write.text(f"{scratch}/in")
     with pytest.raises(ValueError, match="masked"):
         run_erasure(spark, f"{scratch}/in", table, f"{scratch}/report.json", f"{scratch}/work", partition_by="gender")
 
