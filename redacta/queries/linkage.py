@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redacta import workspace
 from redacta.config import DEFAULT_CONFIG
-from redacta.functions.identifiers import normal_card_id, with_normal_subject
+from redacta.functions.identifiers import keyed_digest, normal_card_id, with_normal_subject
 from redacta.operators.linkage import component_sizes, connected_components
 from redacta.queries.common import records, requests
 
 
 def _link_edges(recs: DataFrame) -> DataFrame:
+    """A row per record and identifier, which a keyed digest stands for: links are stored, identifiers are not."""
     by_subject = (with_normal_subject(recs.select("token_id", "ssn"), "ssn", "normal_ssn")
                   .filter(F.col("normal_ssn").isNotNull())
                   .select("token_id", F.concat(F.lit("s:"), F.col("normal_ssn")).alias("link")))
     by_card = (recs.select("token_id", normal_card_id("rg").alias("normal_rg"))
                .filter(F.col("normal_rg").isNotNull())
                .select("token_id", F.concat(F.lit("r:"), F.col("normal_rg")).alias("link")))
-    return by_subject.unionByName(by_card)
+    return by_subject.unionByName(by_card).select("token_id", keyed_digest(F.col("link"), secrets.token_hex(32)).alias("link"))
 
 
 def components_of(spark: SparkSession, recs: DataFrame) -> DataFrame:

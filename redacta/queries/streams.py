@@ -33,7 +33,10 @@ def _stream_changes(spark: SparkSession, folder: str, erase: bool, files_per_bat
     write_bucketed(mask_requested(with_bookkeeping(records(spark, folder)), subjects), table,
                    buckets=buckets_of(spark, folder, "pii_records"))
     stream = change_stream(spark, folder, files_per_batch, file_glob="pii_changes.parquet")
-    _finish(stream_changes(stream, table, f"{run}/work", f"{run}/checkpoint", subjects))
+    try:
+        _finish(stream_changes(stream, table, f"{run}/work", f"{run}/checkpoint", subjects))
+    finally:
+        workspace.delete_own(spark, f"{run}/subjects")
     return client_view(spark.read.parquet(table).drop(APPLIED_AT, APPLIED_SEQ))
 
 
