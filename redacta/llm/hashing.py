@@ -6,6 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 
+SAFE_LENGTH = 512
 _PRIME = 0x9E3779B97F4A7C15
 
 
@@ -24,7 +25,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of ``values[start:end]`` for each slice, from one running polynomial sum."""
+    """64-bit hash of ``values[start:end]`` for each slice, from one running polynomial sum.
+
+    Slices of ``SAFE_LENGTH`` values or more may differ and have one hash, if they are built for it.
+    """
     up, down = _powers(1 << max(16, len(values).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:len(values)], out=sums[1:])

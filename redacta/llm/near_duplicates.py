@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from redacta.llm.common import bound_text_batches, runs_by_key, small_side, stored
 from redacta.llm.components import components
-from redacta.llm.hashing import mixed, slice_hashes
+from redacta.llm.hashing import SAFE_LENGTH, mixed, slice_hashes
 
 HASHES, BAND_HASHES, BATCH_HASHES = 64, 4, 16
 ANCHORS = 32
@@ -46,6 +46,8 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     if not len(starts):
         return np.empty(0, np.uint64)
     word = slice_hashes(data, starts, ends)
+    for i in np.flatnonzero(ends - starts >= SAFE_LENGTH):
+        word[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
     n = min(words, len(word))
     out = np.zeros(len(word) - n + 1, np.uint64)
     for i in range(n):
@@ -183,8 +185,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Two documents are linked when 100 * intersection >= ``percent`` * union of
     their shingle sets.  ``component_id`` is the smallest id reachable by links,
     and ``kept`` marks that document.  Texts that are null or without words link
-    with nothing.  Rows with equal ids are treated as one document each and share
-    a component only by their text; rows with a null id keep a null component and are
+    with nothing.  Ids should be unique: rows that share one count as one document, so what
+    links to either is joined with both.  Rows with a null id keep a null component and are
     kept.  Other columns are ignored.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,8 +26,6 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-#: The fewest different texts that make evidence.
-LEAST_CONTEXTS = 3
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -72,9 +70,11 @@ def _terms(text: str) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda t: t != "")
 
 
-def disclosing_terms(found: DataFrame, threshold: float) -> DataFrame:
+def disclosing_terms(found: DataFrame, threshold: float, least_contexts: int) -> DataFrame:
     """``entity, term`` of terms that disclose at least ``threshold`` of an entity's information.
 
+    Only terms that stand beside the entity in ``least_contexts`` different texts are evidence.
+
     ``found`` (stored) has a row per document: ``row``, a hash of its text, its ``entities``, and ``rest``, the text without them.
     Equal texts count as one context, so that copies of one document are no evidence.
     """
@@ -84,7 +84,7 @@ def disclosing_terms(found: DataFrame, threshold: float) -> DataFrame:
     each = texts.select("row", "copies", F.explode("entities").alias("entity"))
     # Only entities in several texts can have evidence.
     entities = stored(each.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("contexts")).where(
-        (F.col("contexts") >= LEAST_CONTEXTS) & (F.col("with_entity") < rows)).drop("contexts"), "repeated")
+        (F.col("contexts") >= least_contexts) & (F.col("with_entity") < rows)).drop("contexts"), "repeated")
     held = each.join(F.broadcast(entities) if entities.count() <= BROADCAST_ROWS // 10 else entities, "entity", "left_semi").groupBy("row").agg(
         F.collect_list("entity").alias("held"))
     words = stored(texts.join(held, "row").select("copies", "held", _terms("rest").alias("terms")), "words")
@@ -92,7 +92,7 @@ def disclosing_terms(found: DataFrame, threshold: float) -> DataFrame:
     beside_any = words.select("copies", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("copies").alias("with_term"))
     together = (words.select("copies", "terms", F.explode("held").alias("entity")).select("entity", "copies", F.explode("terms").alias("term"))
                 .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("copies").alias("both"))
-                .where(F.col("contexts") >= LEAST_CONTEXTS).join(entities, "entity"))
+                .where(F.col("contexts") >= least_contexts).join(entities, "entity"))
     disclosed = 1 - F.log(F.col("both") / F.col("with_term")) / F.log(F.col("with_entity") / F.lit(rows))
     likely = stored(together.join(beside_any, "term").where(disclosed >= threshold).drop("with_term"), "likely")
     if likely.isEmpty():
@@ -104,9 +104,13 @@ def disclosing_terms(found: DataFrame, threshold: float) -> DataFrame:
     return likely.join(documents, "term").where(disclosed >= threshold).select("entity", "term")
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9,
+                  least_contexts: int = 3) -> DataFrame:
     """``doc_id, base, spans`` per row: the entities found by pattern, and all protected spans.
 
+    Terms are protected that disclose at least ``threshold`` of an entity's information; in fewer than
+    ``least_contexts`` different texts, standing together is taken for chance.
+
     Spans are ``struct<start, kind, end>`` in order.  A null text counts as empty.  Ids may be null or repeat;
     every row is scanned by itself.  Other columns are ignored.
     """
@@ -117,11 +121,11 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rest = F.when(F.size("base") > 0, F.regexp_replace(sanitised(F.col("text"), F.col("base")), marks, " ")).otherwise(F.col("text"))
     found = stored(texts.withColumn("base", find_entities(F.col("text"))).select(
         "doc_id", "row", "base", names.alias("entities"), rest.alias("rest")), "entities")
-    terms = stored(disclosing_terms(found, threshold), "disclosing")
+    terms = stored(disclosing_terms(found, threshold, least_contexts), "disclosing")
     if terms.isEmpty():
         return found.select("doc_id", "base", F.col("base").alias("spans"))
     per_row = stored(found.select("row", F.explode("entities").alias("entity")).distinct().join(terms, "entity").groupBy("row").agg(
-        F.concat(F.lit(r"(?i)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("pattern")), "patterns")
+        F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("pattern")), "patterns")
     more = texts.join(F.broadcast(per_row) if per_row.count() <= BROADCAST_ROWS // 10 else per_row, "row").select(
         "row", spans_of(F.col("text"), F.col("pattern"), "term").alias("more")).dropDuplicates(["row"])
     return found.join(stored(more, "terms"), "row", "left").select("doc_id", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from redacta.llm.common import BROADCAST_ROWS, bound_text_batches, stored
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])(?=[^\s\d]{0,64}\d)[A-Za-z0-9+/_.@-]{8,}={0,2}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.@-]{8,}={0,2}")
+DIGIT = re.compile("[0-9]")
 NAMES = r"(?:pass(?:word|wd|phrase)?|pwd|(?:api|access|secret|private|auth)[_-]?key|secret|token|credentials?|auth(?:orization)?|bearer|private)"
 KEYWORDS = re.compile(rf"(?i){NAMES}\W*$")
 #: A value in quotes, or up to the next white space.
@@ -33,20 +34,16 @@ ASSIGNED = re.compile(rf"""(?i){NAMES}["']?\s*(?:=>|:=|[=:])\s*(?:(?:bearer|basi
 HARMLESS = re.compile(r"(?i)\b(?:example|sample|dummy|test|placeholder|fixture|checksum|commit|version|isbn)\b")
 #: Formats whose issuers fix them: a token of such a form is a secret wherever it stands.
 ISSUED = re.compile(r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])")
-FEATURES = ["length", "digits", "uppers", "changes", "surprise", "coverage", "path", "source", "keyword", "assigned", "harmless", "word"]
-#: Labelled findings that train the forest, at most about; texts that the word statistics come from, about.
-TRAINING_FINDINGS, SAMPLED_TEXTS = 20_000, 5_000
+FEATURES = ["length", "digits", "uppers", "changes", "surprise", "coverage", "path", "source", "keyword", "assigned", "harmless", "word", "letters", "spaces", "quoted"]
+#: Labelled findings that train the forest, at most about.
+TRAINING_FINDINGS = 20_000
 COMMON_WORDS = 3_000
 MASK = "[SECRET]"
 
 
-def word_statistics(docs: DataFrame, id_col: str, text_col: str, rows: int) -> tuple[frozenset[str], dict[str, float]]:
-    """Common words, and the surprise (in bits) of each character transition inside words.
-
-    Taken from about ``SAMPLED_TEXTS`` texts chosen by a hash of their id; both are of fixed size.
-    """
-    part = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < F.lit(SAMPLED_TEXTS / max(rows, 1) * (1 << 20))
-    words = (docs.where(part).select(F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+")).alias("w"))
+def word_statistics(docs: DataFrame, text_col: str) -> tuple[frozenset[str], dict[str, float]]:
+    """The ``COMMON_WORDS`` commonest words of all texts, and the surprise (in bits) of each character transition inside them."""
+    words = (docs.select(F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+")).alias("w"))
              .where("length(w) between 3 and 40").groupBy("w").count().where("count > 1").orderBy(F.desc("count"), "w").limit(COMMON_WORDS).collect())
     pairs: Counter[str] = Counter()
     for r in words:
@@ -73,6 +70,8 @@ def candidate_spans(text: str) -> list[tuple[int, int, bool]]:
         spans.append((start, end, issued))
     ends, rest = [end for _, end, _ in spans], []
     for m in CANDIDATE.finditer(text):
+        if not DIGIT.search(text, *m.span()):
+            continue
         at, i = m.start(), bisect_right(ends, m.start())
         while i < len(spans) and spans[i][0] < m.end():
             rest.append((at, spans[i][0], False))
@@ -97,7 +96,8 @@ def describe(text: str, start: int, end: int, source: str, common: frozenset[str
             sum(surprise.get(a + b, 20.0) for a, b in zip(low, low[1:])) / size,
             sum(covered) / size, float(token.count("/") + token.count(".") + token.count("@")),
             float(bool(HARMLESS.search(source))), float(bool(KEYWORDS.search(before))),
-            float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(bool(HARMLESS.search(before))), float(low in common)]
+            float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(bool(HARMLESS.search(before))), float(low in common),
+            sum(c.isalpha() for c in token) / size, float(len(token.split()) - 1), float(before[-1:] in ("'", '"'))]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str | None = "source") -> DataFrame:
@@ -107,7 +107,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     that findings stay apart when an id repeats.
     """
     bound_text_batches(docs.sparkSession)
-    common, surprise = word_statistics(docs, id_col, text_col, docs.count())
+    common, surprise = word_statistics(docs, text_col)
     fields = [("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("issued", pa.bool_()),
               *((f, pa.float64()) for f in FEATURES)]
 
@@ -129,9 +129,10 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def label_by_form(found: DataFrame) -> DataFrame:
     """Label clear cases: issued formats, random tokens after a keyword and long values assigned to one are secrets;
-    common words are not, nor are numbers, addresses, links and tokens made of common words without a keyword."""
+    phrases and single words of prose are not, nor are numbers, addresses, links and tokens made of common words without a keyword."""
     random = "changes > 0.15 and coverage < 0.5 and length >= 12"
-    return found.withColumn("label", F.expr(f"""case when issued then 1.0 when word = 1 then 0.0
+    return found.withColumn("label", F.expr(f"""case when issued then 1.0
+        when word = 1 or spaces >= 2 or (letters = 1 and uppers < 0.2 and quoted = 0 and length < 12) then 0.0
         when keyword = 1 and harmless = 0 and (({random}) or (assigned = 1 and length >= 8)) then 1.0
         when keyword = 0 and (digits > 0.6 or path > 0 or coverage >= 0.5 or length < 12) then 0.0 end"""))
 
@@ -141,25 +142,26 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``doc_id, text_key, start, end, score`` of every secret found in the whole texts.
 
     ``labelled`` gives reviewed findings (the columns of ``candidates`` and ``label``, 1.0
-    or 0.0); without it, clear cases among the candidates are labelled by their form.  At most about
+    or 0.0); without it, clear cases among the candidates are labelled by their form, and the harmless ones stay so.  At most about
     ``TRAINING_FINDINGS`` of them, chosen by hash, train the forest.  When all labels agree there is
     nothing to learn and they decide alone.  Null and empty texts hold no secrets.
     """
     found = stored(candidates(docs, id_col, text_col, source_col), "candidates")
-    known = label_by_form(found) if labelled is None else labelled
+    found = label_by_form(found) if labelled is None else found.withColumn("label", F.lit(None).cast("double"))
+    known = found if labelled is None else labelled
     known = known.where("label is not null")
     counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     columns = ["doc_id", "text_key", "start", "end"]
     if len(counts) < 2:
         only = float(max(counts, default=0.0))
-        return found.select(*columns, F.when(F.col("issued"), 1.0).otherwise(only).alias("score")).where(F.col("score") >= least_score)
+        return found.select(*columns, F.when(F.col("issued"), 1.0).when(F.col("label") == 0, 0.0).otherwise(only).alias("score")).where(F.col("score") >= least_score)
     share = F.when(F.col("label") == 1, TRAINING_FINDINGS / 2 / counts[1.0]).otherwise(TRAINING_FINDINGS / 2 / counts[0.0])
     sample = known.where(F.pmod(F.xxhash64(*columns), F.lit(1 << 20)) < share * (1 << 20))
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = stored(vector.transform(sample.coalesce(1).sortWithinPartitions(*columns)).select("features", "label"), "findings")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=5, featuresCol="features", labelCol="label").fit(train)
     scored = forest.transform(vector.transform(found)).select(
-        *columns, F.when(F.col("issued"), 1.0).otherwise(vector_to_array("probability")[1]).alias("score"))
+        *columns, F.when(F.col("issued"), 1.0).when(F.col("label") == 0, 0.0).otherwise(vector_to_array("probability")[1]).alias("score"))
     return scored.where(F.col("score") >= least_score)
 
 

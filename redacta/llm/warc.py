@@ -8,6 +8,7 @@ runs with a loser tree, which gives one globally ordered history of captures.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import re
 from collections.abc import Iterator
@@ -24,8 +25,11 @@ from redacta.llm.common import BROADCAST_ROWS, runs_by_key, stored
 
 #: Payloads shorter than this are stored in full every time.
 LEAST_REVISIT = 1000
-#: Records a file holds at most, and captures that one merge range holds, about.
-FILE_RECORDS, RANGE_CAPTURES = 20_000, 50_000
+#: Longer pages go to files of fewer records, as a reader holds a whole file: at most 1 GB of short pages,
+#: and of long ones as much unless they pass 10 MB each.
+LONG_PAGE, SHORT_RECORDS, LONG_RECORDS = 50_000, 20_000, 100
+#: Captures that one merge range holds, about.
+RANGE_CAPTURES = 50_000
 END = "\r\n"
 
 
@@ -53,17 +57,21 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
                   .groupBy("digest").agg(F.max("id").alias("full_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "payloads")
     # A digest and an id take some 60 bytes a row.
     full = F.broadcast(full) if full.count() <= BROADCAST_ROWS // 4 else full
+    time = F.col(time_col).cast("timestamp") if time_col else F.timestamp_seconds(F.coalesce(F.col(id_col), F.lit(0)))
+    # Counted from 1970 without a zone, so that the session's time zone does not matter.
+    utc = F.timestamp_add("SECOND", F.unix_seconds(time), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("string")
     named = pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).cast("string").alias("url"), text.alias("html"),
-                         (F.col(time_col).cast("timestamp") if time_col else F.timestamp_seconds(F.coalesce(F.col(id_col), F.lit(0)))).alias("time"),
+                         F.concat(F.replace(utc, F.lit(" "), F.lit("T")), F.lit("Z")).alias("time"),
                          F.sha1(text).alias("sha1"), shared.alias("digest"), size.alias("size")).join(full, "digest", "left")
     revisit = F.col("full_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("full_id"))
     fields = [("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("id"), F.lit(">"))), ("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
-              ("WARC-Date", F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss'Z'")), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
+              ("WARC-Date", F.col("time")), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
               ("X-Payload-Length", F.col("size").cast("string")),
               ("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("full_id"), F.lit(">"))))]
     record = _record(F.when(revisit, "revisit").otherwise("response"), fields, F.when(revisit, "").otherwise(F.col("html")))
-    (named.select(record.alias("value")).write.option("lineSep", END + END).option("compression", "gzip")
-     .option("maxRecordsPerFile", FILE_RECORDS).text(path))
+    for name, fits, records in (("short", F.col("size") <= LONG_PAGE, SHORT_RECORDS), ("long", F.col("size") > LONG_PAGE, LONG_RECORDS)):
+        (named.where(fits).select(record.alias("value")).write.option("lineSep", END + END).option("compression", "gzip")
+         .option("maxRecordsPerFile", records).text(f"{path}/pages={name}"))
 
 
 def read_records(stream: Any) -> Iterator[tuple[dict[str, str], bytes, int]]:
@@ -101,17 +109,24 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def capture_runs(spark: SparkSession, path: str) -> DataFrame:
-    """The captures of every WARC file under ``path``, each file's sorted as one run."""
+    """The captures of every WARC file under ``path``, each file's sorted as one run.
+
+    Length and digest of a response are those of the payload read; a revisit has those that it was written with.
+    """
     def number(value: str | None) -> int | None:
         return int(value.removeprefix("<urn:page:").removesuffix(">")) if value else None
 
+    def payload(fields: dict[str, str], block: bytes) -> tuple[int, str]:
+        if fields["WARC-Type"] == "response":
+            return len(block), hashlib.sha1(block).hexdigest()
+        return int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 with gzip.open(io.BytesIO(content.as_buffer())) as stream:
                     rows = [(url_key(f.get("WARC-Target-URI")), f.get("WARC-Date", ""), number(f.get("WARC-Record-ID")), run, offset,
-                             f["WARC-Type"], int(f["X-Payload-Length"]), f["WARC-Payload-Digest"].removeprefix("sha1:"),
-                             number(f.get("WARC-Refers-To"))) for f, _, offset in read_records(stream)]
+                             f["WARC-Type"], *payload(f, block), number(f.get("WARC-Refers-To"))) for f, block, offset in read_records(stream)]
                 if rows:
                     yield _batch(sorted(rows, key=_order), CAPTURE)
 

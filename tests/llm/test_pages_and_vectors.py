@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+from pathlib import Path
 
 import numpy as np
 
+from redacta import workspace
 from redacta.llm import embedding_duplicates, warc
 from redacta.llm.common import stored
 from redacta.llm.components import components
@@ -29,6 +32,24 @@ def test_archives_round_trip_in_global_order(spark, scratch, monkeypatch):
         assert (r.record_type, r.refers_to) == (("revisit", last[html[r.page_id]]) if again else ("response", None))
 
 
+def test_a_damaged_payload_shows_and_times_are_utc(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        warc.write_warc(spark.createDataFrame([(0, "http://a", "fox"), (1, "http://b", "x" * 60_000)], "page_id bigint, url string, html string"), f"{scratch}/warc")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for name in workspace.list_files(spark, f"{scratch}/warc/pages=short"):
+        file = Path(name.removeprefix("file:"))
+        file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"fox", b"box")))
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    rows = {r.page_id: r for r in warc.capture_runs(spark, f"{scratch}/warc").collect()}
+    assert rows[0].payload_digest == hashlib.sha1(b"box").hexdigest() and rows[1].payload_bytes == 60_000
+    assert rows[0].time == "1970-01-01T00:00:00Z"
+    warc.write_warc(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch}/none")
+    assert warc.capture_runs(spark, f"{scratch}/none").count() == 0
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rows = [(f"k{i * 7 % 23}", "t", i, "r", 0, "response") for i in range(60)]
     for k in (1, 2, 3, 7):
