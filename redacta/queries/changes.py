@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from redacta import workspace
 from redacta.sources.reports import REPORT_FILE
 from redacta.config import DEFAULT_CONFIG
+from redacta.operators.gaps import missing_ranges
 from redacta.operators.changes import as_table_rows, merge_changes, tie_groups, winning_changes
 from redacta.operators.upsert import write_back
 from redacta.plans.erasure import erase_deliveries
@@ -188,3 +189,14 @@ SELECT {masked_projection("EXISTS (SELECT 1 FROM valid_requests v WHERE v.ssn =
 STREAM_APPLY_CHANGES_SQL = APPLY_RECORD_CHANGES_SQL
 
 STREAM_CHANGES_WITH_ERASURE_SQL = ERASE_AFTER_CHANGE_MERGE_SQL
+
+
+def missing_change_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of change ids that the feed never delivered, so changes that the client table lacks."""
+    return missing_ranges(changes(spark, folder), "change_seq")
+
+
+MISSING_CHANGE_NUMBERS_SQL = """
+WITH pairs AS (SELECT lag(change_seq) OVER (ORDER BY change_seq) AS before, change_seq AS after FROM (SELECT DISTINCT change_seq FROM pii_changes))
+SELECT before + 1 AS first_missing, after - 1 AS last_missing, after - before - 1 AS missing FROM pairs WHERE after - before > 1
+"""

@@ -245,3 +245,11 @@ def test_latest_per_key_matches_python(spark, rows):
         if k not in best or cand > best[k][0]:
             best[k] = (cand, (k, ts, seq, v))
     assert got == sorted(x for _, x in best.values())
+
+
+def test_missing_ranges_cross_block_borders(spark):
+    from redacta.operators.gaps import missing_ranges
+    held = [-7, -6, 0, 1, 2, 2, 9, 10, 11, 40, 41, None]
+    rows = missing_ranges(spark.createDataFrame([(n,) for n in held], "n bigint"), "n", block=10).collect()
+    assert sorted(map(tuple, rows)) == [(-5, -1, 5), (3, 8, 6), (12, 39, 28)]
+    assert missing_ranges(spark.createDataFrame([], "n bigint"), "n").count() == 0
