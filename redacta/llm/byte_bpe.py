@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from redacta.llm import codepoints
 from redacta.llm.common import bound_text_batches, release_memory
-from redacta.llm.hashing import slice_hashes
+from redacta.llm.hashing import SAFE_LENGTH, slice_hashes
 
 #: Characters encoded together, and pieces remembered by each worker.
 BATCH_CHARS, CACHED_PIECES = 500_000, 100_000
@@ -114,7 +114,7 @@ def piece_starts(points: np.ndarray, texts: np.ndarray) -> np.ndarray:
 def encode_pieces(texts: list[str], coded: Callable[[list[str]], list[bytes]], width: int) -> list[bytes]:
     """Each text's ids, ``width`` bytes an id; ``coded`` gives those of a list of different pieces.
 
-    Equal pieces are found by their 64-bit hashes and compared, coded once, and spread over
+    Equal pieces are found by their 64-bit hashes, coded once, and spread over
     the texts by array operations.
     """
     joined = "\0" + "\0".join(texts)
@@ -124,13 +124,11 @@ def encode_pieces(texts: list[str], coded: Callable[[list[str]], list[bytes]], w
     points[marks[:-1]] = sys.maxunicode + 1  # unlike any character of a text
     ends = np.append(starts[1:], len(points))
     _, first, which = np.unique(slice_hashes(points, starts, ends), return_index=True, return_inverse=True)
-    # Regular strings can differ and have one hash: pieces unlike the first of their hash are coded by themselves.
-    sizes = ends - starts
-    unlike = sizes[first][which] != sizes
-    twin = np.arange(len(points)) + np.repeat(np.where(unlike, 0, starts[first][which] - starts), sizes)
-    alone = np.flatnonzero(unlike | np.logical_or.reduceat(points != points[twin], starts))
+    # Long regular strings can differ and have one hash: those unlike the first of their hash are coded by themselves.
+    alone = [i for i in np.flatnonzero(ends - starts >= SAFE_LENGTH)
+             if not np.array_equal(points[starts[i]:ends[i]], points[starts[j := first[which[i]]]:ends[j]])]
     which[alone] = len(first) + np.arange(len(alone))
-    first = np.append(first, alone)
+    first = np.append(first, alone).astype(np.int64)
     ids = coded([joined[i:j] for i, j in zip(starts[first].tolist(), ends[first].tolist())])
     sizes = np.array([len(i) // width for i in ids])
     sizes[which[0]] = 0  # the separators are no pieces
