@@ -18,6 +18,7 @@ import hashlib
 import heapq
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -80,51 +81,65 @@ def _planes(points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(normals), np.array(middles)
 
 
+def _find_planes(placed: DataFrame, sizes: DataFrame, level: int) -> DataFrame:
+    """``shard, parts, normals, middles`` for each shard of ``sizes`` (shard, count) that planes cut, from a sample of its vectors."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs_by_key(batches, "shard"):
+            count = group.column("count")[0].as_py()
+            normals, middles = _planes(np.array([np.frombuffer(u) for u in group.column("unit").to_pylist()]), math.ceil(math.log2(count / SHARD)) + 1)
+            if len(normals):
+                yield pa.RecordBatch.from_pylist([{"shard": group.column("shard")[0].as_py(), "parts": math.ceil(count / BLOCK),
+                                                   "normals": normals.tobytes(), "middles": middles.tobytes()}], schema)
+
+    schema = pa.schema([("shard", pa.int64()), ("parts", pa.int64()), ("normals", pa.binary()), ("middles", pa.binary())])
+    share = F.lit(float(SAMPLED << 30)) / F.col("count")
+    sample = placed.join(sizes, "shard").where(F.pmod(F.xxhash64("id", F.lit(level)), F.lit(1 << 30)) < share)
+    return sample.select("shard", "count", "id", "unit").repartition("shard").sortWithinPartitions("shard", "id").mapInArrow(
+        find, "shard bigint, parts bigint, normals binary, middles binary")
+
+
+def _cut(placed: DataFrame, planes: DataFrame, level: int) -> DataFrame:
+    """The vectors of the shards in ``planes``, each in the new shards of its sides.  A task takes one part of a shard at a time."""
+    def cut(vectors: pa.Table, plane: pa.Table) -> pa.Table:
+        if not len(vectors):
+            return vectors.drop_columns("part")
+        shard, middles = plane.column("shard")[0].as_py(), np.frombuffer(plane.column("middles")[0].as_py())
+        normals = np.frombuffer(plane.column("normals")[0].as_py()).reshape(len(middles), -1)
+        take, shards = [], []
+        for i, unit in enumerate(vectors.column("unit").to_pylist()):
+            codes = [0]
+            for side in normals @ np.frombuffer(unit) - middles:
+                codes = [c << 1 | b for c in codes for b in ((0, 1) if abs(side) <= MARGIN else (int(side > 0),))]
+            take += [i] * len(codes)
+            shards += [int.from_bytes(hashlib.blake2b(f"{shard}/{level}/{c}".encode(), digest_size=8).digest(), "little", signed=True) for c in codes]
+        out = vectors.drop_columns("part").take(pa.array(take, pa.int64()))
+        return out.set_column(out.schema.get_field_index("shard"), "shard", pa.array(shards, pa.int64()))
+
+    vectors = placed.join(planes.select("shard", "parts"), "shard").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).select(*placed.columns, "part")
+    copies = planes.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    return vectors.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part")).applyInArrow(cut, placed.schema)
+
+
 def _split(classes: DataFrame) -> DataFrame:
-    """Add ``shard``: cut groups above ``SHARD`` by planes as long as that saves comparisons."""
+    """Add ``shard``: cut groups above ``SHARD`` by planes as long as that saves comparisons.
+
+    Sizes and planes are tables, so the driver holds none of them.
+    """
     placed = classes.withColumn("shard", F.xxhash64("label", F.length("unit")))
-    whole: set[int] = set()  # shards that no plane cuts
+    done = []
     for level in range(64):
-        sizes = [r for r in placed.groupBy("shard").count().where(F.col("count") > SHARD).collect()  # one row per SHARD vectors at most
-                 if r["shard"] not in whole]
-        if not sizes:
-            return placed
-        wanted = {r["shard"]: math.ceil(math.log2(r["count"] / SHARD)) + 1 for r in sizes}
-        share = F.create_map(*[F.lit(x) for r in sizes for x in (r["shard"], SAMPLED / r["count"])])
-        picked: dict[int, list[tuple]] = {}
-        for r in placed.where(F.pmod(F.xxhash64("id", F.lit(level)), F.lit(1 << 30)) < share[F.col("shard")] * (1 << 30)).select(
-                "shard", "id", "unit").collect():
-            picked.setdefault(r["shard"], []).append((r["id"], bytes(r["unit"])))
-        planes = {}
-        for shard, most in wanted.items():
-            found = _planes(np.array([np.frombuffer(u) for _, u in sorted(picked.get(shard, []))]), most)
-            if len(found[0]):
-                planes[shard] = found
-            else:
-                whole.add(shard)
-        if not planes:
-            return placed
-
-        def cut(batches: Iterator[pa.RecordBatch], planes: dict = planes, level: int = level) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                take, shards = [], []
-                for i, (shard, unit) in enumerate(zip(batch.column("shard").to_pylist(), batch.column("unit").to_pylist())):
-                    codes = [0]
-                    if shard in planes:
-                        normals, middle = planes[shard]
-                        for side in normals @ np.frombuffer(unit) - middle:
-                            codes = [c << 1 | b for c in codes for b in ((0, 1) if abs(side) <= MARGIN else (int(side > 0),))]
-                        names = [int.from_bytes(hashlib.blake2b(f"{shard}/{level}/{c}".encode(), digest_size=8).digest(), "little", signed=True)
-                                 for c in codes]
-                    else:
-                        names = [shard]
-                    take += [i] * len(names)
-                    shards += names
-                out = batch.take(pa.array(take, pa.int64()))
-                yield out.set_column(out.schema.get_field_index("shard"), "shard", pa.array(shards, pa.int64()))
-
-        placed = stored(placed.mapInArrow(cut, placed.schema), "shards")
-    return placed
+        sizes = stored(_large(placed), "sizes")
+        planes = stored(_find_planes(placed, sizes, level), "planes")
+        if planes.isEmpty():
+            break
+        done.append(placed.join(planes.select("shard"), "shard", "left_anti").select(*placed.columns))
+        placed = stored(_cut(placed, planes, level), "shards")
+    return reduce(DataFrame.unionByName, done, placed)
+
+
+def _large(shards: DataFrame) -> DataFrame:
+    """``shard, count`` of the shards above ``SHARD``."""
+    return shards.groupBy("shard").count().where(F.col("count") > SHARD)
 
 
 def pruned_graph(units: np.ndarray) -> list[np.ndarray]:
@@ -220,7 +235,7 @@ def _counted_before(own: int, all_shards: list[list[int]]) -> np.ndarray:
 def _in_blocks(members: DataFrame, sizes: DataFrame, least: float) -> DataFrame:
     """``a, b, links`` as exact counts inside each shard of ``members`` (shard, id, copies, unit, all_shards).
 
-    ``sizes`` (shard, count) is small.  A task holds two blocks at most, however large the shard.
+    ``sizes`` gives ``shard, count``.  A task holds two blocks at most, however large the shard.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs_by_key(batches, "task"):
@@ -243,7 +258,7 @@ def _in_blocks(members: DataFrame, sizes: DataFrame, least: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[part]), pa.array(links.astype(np.int64))], names=["a", "b", "links"])
 
     blocks = F.ceil(F.col("count") / BLOCK)
-    pairs = members.join(F.broadcast(sizes), "shard").withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn(
+    pairs = members.join(sizes, "shard").withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn(
         "met", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
     return (pairs.select(F.xxhash64("shard", F.least("own", "met"), F.greatest("own", "met")).alias("task"), "own", "met", "shard", "id",
                          "copies", "unit", "all_shards")
@@ -262,7 +277,7 @@ def _incomplete(groups: DataFrame, sizes: DataFrame, found: DataFrame, least: fl
                                               pa.array((near @ copies[others].astype(float)).astype(np.int64))], names=["shard", "a", "links"])
 
     blocks = F.ceil(F.col("count") / BLOCK)
-    sized = groups.join(F.broadcast(sizes), "shard")
+    sized = groups.join(sizes, "shard")
     asked = sized.where(F.pmod(F.xxhash64("id", F.lit(-1)), F.lit(1 << 30)) < F.lit(float(LABEL_AUDITED << 30)) / F.col("count"))
     rows = sized.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("asked", F.lit(False)).unionByName(
         asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).withColumn("asked", F.lit(True)))
@@ -306,10 +321,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
                                              if len(ids) > 1 else [pa.array([], pa.int64())] * 2, names=["id", "near"])
 
     where = shards.groupBy("id").agg(F.collect_list("shard").alias("all_shards"))
-    # One row per SHARD vectors at most.
-    large = stored(shards.groupBy("shard").count().where(F.col("count") > SHARD), "large")
-    in_full = _in_blocks(shards.join(F.broadcast(large.select("shard")), "shard", "left_semi").join(where, "id"), large, least)
-    shards = shards.join(F.broadcast(large.select("shard")), "shard", "left_anti")
+    large = stored(_large(shards), "large")
+    in_full = _in_blocks(shards.join(large.select("shard"), "shard", "left_semi").join(where, "id"), large, least)
+    shards = shards.join(large.select("shard"), "shard", "left_anti")
     in_order = shards.repartition("shard").sortWithinPartitions("shard", "id")
     lists = in_order.mapInArrow(build, "id bigint, near bigint").groupBy("id").agg(F.collect_set("near").alias("near"))
     members = shards.join(lists, "id", "left").join(where, "id")
@@ -333,10 +347,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, id_col: str
                    .unionByName(in_full), "links")
     groups = classes.select(F.xxhash64("label", F.length("unit")).alias("shard"), "id", "copies", "unit",
                             F.array().cast("array<bigint>").alias("all_shards"))
-    cut = stored(groups.groupBy("shard").count().where(F.col("count") > SHARD), "cut")
+    cut = stored(_large(groups), "cut")
     again = stored(_incomplete(groups, cut, found, least), "incomplete")
     if not again.isEmpty():
-        redone = groups.join(F.broadcast(again.select("shard")), "shard", "left_semi")
+        redone = groups.join(again.select("shard"), "shard", "left_semi")
         found = stored(found.join(redone.select(F.col("id").alias("a")), "a", "left_anti").unionByName(_in_blocks(redone, again, least)), "links")
     linked = classes.select("content", "id", "copies").join(found.groupBy("a").agg(F.sum("links").alias("links")), F.col("id") == F.col("a")).join(
         components(found.select("a", "b")), F.col("id") == F.col("node"), "left").select(
