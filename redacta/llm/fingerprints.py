@@ -13,8 +13,9 @@ document already lies.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redacta.llm.common import small_side, stored
@@ -22,8 +23,6 @@ from redacta.llm.common import small_side, stored
 #: Cells of the stored fingerprint, a third for each of a digest's three places.
 CELLS, GROWTH, ROUNDS = 48, 8, 18
 PIECE = r"[^\n]{1,64}\n?|\n"
-#: Text bytes of neighbouring documents that are ordered together.
-STRETCH_BYTES = 16 << 20
 
 
 def piece_digests(text: Column) -> Column:
@@ -32,34 +31,6 @@ def piece_digests(text: Column) -> Column:
                                         lambda p: F.shiftrightunsigned(F.xxhash64(p), 16)))
 
 
-def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with ``next_<c>`` from the row with the next higher ``id_col``; the last row gets the first's.
-
-    Ids are cut into stretches at quantiles.  The rows at a cut are also sent to the
-    stretch before it, so that no stretch needs another, and no task orders the whole table.
-    Null ids come first; rows with equal ids follow in the order of a hash of ``columns``.
-    """
-    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in columns if dict(docs.dtypes)[c] == "string"), F.lit(0))
-    key = F.coalesce(F.col(id_col).cast("double"), F.lit(float("-inf")))
-    total, low = docs.agg(F.sum(size), F.min(key)).first()
-    count = int((total or 0) // STRETCH_BYTES) + 1
-    shares = [i / count for i in range(1, count)]
-    cuts = sorted({float(c) for c in docs.agg(F.percentile_approx(F.col(id_col), shares, 100 * count)).first()[0] or []}) if shares else []
-    cuts = [c for c in cuts if c > low]
-    keyed = docs.withColumn("_key", key)
-    if cuts:
-        keyed = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="_key", outputCol="_part").transform(keyed)
-    else:
-        keyed = keyed.withColumn("_part", F.lit(0.0))
-    here = F.struct(F.col("_part").alias("part"), F.lit(0).alias("guest"))
-    before = F.when(F.col("_part") > 0, F.when(F.col("_key") == F.element_at(F.lit([low, *cuts]), (F.col("_part") + 1).cast("int")),
-                                               F.struct((F.col("_part") - 1).alias("part"), F.lit(1).alias("guest"))))
-    first = F.when(F.col("_key") == low, F.struct(F.lit(float(len(cuts))).alias("part"), F.lit(2).alias("guest")))
-    placed = keyed.withColumn("_at", F.explode(F.array_compact(F.array(here, before, first))))
-    order = Window.partitionBy("_at.part").orderBy("_at.guest", F.col(id_col).asc_nulls_first(), F.xxhash64(*columns))
-    return placed.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns]).where("_at.guest = 0").drop("_key", "_part", "_at")
-
-
 def _cells(keys: DataFrame, cells: int) -> DataFrame:
     """Sketch cells of signed digests: ``keys`` has ``row, side, sign, key``."""
     place = F.explode(F.array(*[F.lit(i) for i in range(3)]))
@@ -128,34 +99,35 @@ def fingerprint(sketches: DataFrame) -> DataFrame:
         ".", F.hex(c["cell"].cast("bigint")), F.hex(c["n"]), F.hex(c["key"]))), " ").alias("fingerprint"))
 
 
-def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprints of every text and of an edited version, and how alike they are.
+def compare_versions(texts: DataFrame, versions: Sequence[str], printed: Sequence[str] | None = None, keep: Sequence[str] = (),
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Fingerprints of every text and of its other versions, and how alike they are.
 
-    The edited text has its last quarter replaced by the beginning of the next document.  Returns
-    ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
-    A null text counts as empty; its fingerprint is the empty string.  Other columns are ignored.
+    ``versions`` names the columns that hold them.  Returns ``doc_id``, the columns in ``keep``, ``fingerprint``,
+    ``<version>_fingerprint`` for those in ``printed`` (default: all) and ``near_<version>`` from 0 to 1 for each.
+    A null text counts as empty; its fingerprint is the empty string.  Rows with equal ids stay apart.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    quarter = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - quarter), F.substring("next_text", F.lit(1), quarter))
-    rows = with_next(texts.withColumn("pieces", piece_digests(F.col("text"))), ["text", "pieces"]).withColumn("edited", edited).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"), "pieces", piece_digests(F.col("edited")).alias("edited_pieces"), "next_pieces")
-    rows = stored(rows, "pieces")
+    printed = list(versions if printed is None else printed)
+
+    def pieces(name: str) -> Column:
+        return piece_digests(F.coalesce(F.col(name).cast("string"), F.lit("")))
+
+    rows = stored(texts.select(F.monotonically_increasing_id().alias("row"), F.struct(F.col(id_col).cast("bigint").alias("doc_id"), *keep).alias("kept"),
+                               F.struct(pieces(text_col).alias("own"), *[pieces(v).alias(v) for v in versions]).alias("pieces")), "pieces")
 
-    def both(*sides: list[Column]) -> Column:
-        return F.explode(F.array(*[F.struct(F.lit(i).alias("side"), *columns) for i, columns in enumerate(sides)]))
+    def sides(*columns: list[Column]) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(i).alias("side"), *c) for i, c in enumerate(columns)]))
 
     def side(name: str, i: int) -> Column:
         return F.max(F.when(F.col("side") == i, F.col(name)))
 
-    alike = likeness(rows.select("row", both(
-        [F.col("pieces").alias("own"), F.col("edited_pieces").alias("other")],
-        [F.col("pieces").alias("own"), F.col("next_pieces").alias("other")]).alias("p")).select("row", "p.*"))
-    prints = fingerprint(rows.repartition("row").select("row", both(
-        [F.col("pieces").alias("keys")], [F.col("edited_pieces").alias("keys")]).alias("p")).select("row", "p.*"))
-    return (rows.select("row", "doc_id", "n_chars", "edited_sha256")
-            .join(prints.groupBy("row").agg(side("fingerprint", 0).alias("a"), side("fingerprint", 1).alias("b")), "row", "left")
-            .join(alike.groupBy("row").agg(side("likeness", 0).alias("near_edited"), side("likeness", 1).alias("near_next")), "row")
-            .select("doc_id", "n_chars", "edited_sha256", F.coalesce("a", F.lit("")).alias("fingerprint"),
-                    F.coalesce("b", F.lit("")).alias("edited_fingerprint"), "near_edited", "near_next"))
+    alike = likeness(rows.select("row", sides(*[
+        [F.col("pieces.own").alias("own"), F.col("pieces")[v].alias("other")] for v in versions]).alias("p")).select("row", "p.*"))
+    prints = fingerprint(rows.repartition("row").select("row", sides(*[
+        [F.col("pieces")[v].alias("keys")] for v in ["own", *printed]]).alias("p")).select("row", "p.*"))
+    names = ["fingerprint", *[f"{v}_fingerprint" for v in printed]]
+    near = [f"near_{v}" for v in versions]
+    return (rows.select("row", "kept")
+            .join(prints.groupBy("row").agg(*[side("fingerprint", i).alias(n) for i, n in enumerate(names)]), "row", "left")
+            .join(alike.groupBy("row").agg(*[side("likeness", i).alias(n) for i, n in enumerate(near)]), "row")
+            .select("kept.*", *[F.coalesce(n, F.lit("")).alias(n) for n in names], *near))

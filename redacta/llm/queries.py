@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redacta import workspace
-from redacta.llm import byte_bpe, embedding_duplicates, fingerprints, language_id, licenses, mixing, near_duplicates, sanitise, secrets, token_files, warc, whitening
+from redacta.llm import byte_bpe, embedding_duplicates, language_id, licenses, mixing, near_duplicates, sanitise, secrets, token_files, warc, whitening
 from redacta.llm.common import stored
 from redacta.sources.tables import load
 
@@ -57,11 +57,6 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.find_secrets(load(spark, folder, "documents")).drop("text_key")
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint next to that of an edited version and their likeness."""
-    return fingerprints.edited_fingerprints(load(spark, folder, "documents"))
-
-
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where personal data, and terms that disclose it, stand in the documents."""
     found = sanitise.personal_data(load(spark, folder, "documents"))
