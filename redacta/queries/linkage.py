@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from redacta import workspace
 from redacta.config import DEFAULT_CONFIG
-from redacta.functions.identifiers import keyed_digest, normal_card_id, with_normal_subject
+from redacta.functions.identifiers import keyed_digest, normal_card_id, plain_text, with_normal_subject
 from redacta.operators.linkage import component_sizes, connected_components
+from redacta.operators.persons import probable_persons
 from redacta.queries.common import records, requests
 
 
@@ -55,3 +56,24 @@ def erasure_scope_with_links(spark: SparkSession, folder: str) -> DataFrame:
             .select("receipt_handle", "Hash",
                     F.coalesce(F.col("direct_records").cast("bigint"), zero).alias("direct_records"),
                     F.coalesce(F.col("linked_records").cast("bigint"), zero).alias("linked_records")))
+
+
+def probable_same_person(spark: SparkSession, folder: str, least: float = 0.95) -> DataFrame:
+    """Records that are probably one person's although no identifier links them all.
+
+    They agree on at least two of name, birthday and place (zip code and house number).  ``linked`` is
+    the least record of the person's that identifiers link a record with; each ``person`` has several.
+    """
+    recs, key = records(spark, folder), secrets.token_hex(32)
+    name = plain_text(F.when(F.col("name") != DEFAULT_CONFIG.sentinel, F.col("name")))
+    number = plain_text(F.when(F.col("number") != DEFAULT_CONFIG.sentinel, F.col("number")))
+    place = F.when(F.length(number) > 0, F.concat_ws("/", F.col("zip_code").cast("string"), number))
+    said = {"name": F.when(F.length(name) > 0, name), "birthday": F.col("birthday").cast("string"),
+            "place": F.when(F.col("zip_code").isNotNull(), place)}
+    path = f"{workspace.new_run_dir(spark, 'persons')}/said"  # digests: only their equality counts
+    recs.select("token_id", *[keyed_digest(value, key).alias(c) for c, value in said.items()]).write.parquet(path)
+    persons = probable_persons(spark.read.parquet(path), list(said), least=least)
+    linked = components_of(spark, recs.join(persons.select("token_id"), "token_id", "left_semi")).withColumnRenamed("component", "linked")
+    rows = persons.join(linked, "token_id")
+    several = rows.groupBy("person").agg(F.min("linked").alias("_a"), F.max("linked").alias("_b")).where("_a != _b")
+    return rows.join(several, "person", "left_semi").select("person", "token_id", "linked", "probability")
