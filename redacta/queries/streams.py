@@ -14,6 +14,7 @@ from redacta.streaming.changes import (
 )
 from redacta.streaming.drain import request_stream
 from redacta.streaming.monitor import LEDGER_SCHEMA, compact_ledger, intake_summary, monitor_queue
+from redacta.streaming.overdue import OVERDUE_SCHEMA, overdue_requests, write_overdue
 
 
 def _finish(query) -> None:
@@ -58,15 +59,26 @@ def stream_queue_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return intake_summary(spark, f"{run}/summary")
 
 
+def _status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return (spark.readStream.format("parquet").schema(LEDGER_SCHEMA)
+            .option("pathGlobFilter", "status_log.parquet").load(folder))
+
+
+def stream_overdue_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests without a final status 15 days after they were sent, found while queue and ledger stream in."""
+    run = workspace.new_run_dir(spark, "overdue")
+    alarms = overdue_requests(request_stream(spark, folder, file_glob="request_messages.parquet"), _status_stream(spark, folder))
+    _finish(write_overdue(alarms, f"{run}/alarms", f"{run}/checkpoint"))
+    return spark.read.schema(OVERDUE_SCHEMA).parquet(f"{run}/alarms")
+
+
 def stream_ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The current status per request id, maintained from a stream of status writes."""
     run = workspace.new_run_dir(spark, "ledger-stream")
     ledger = f"{run}/ledger"
     workspace.make_dir(spark, ledger)
     workspace.write_text(spark, f"{ledger}/{BUCKETS_FILE}", str(buckets_of(spark, folder, "status_log", LEDGER_CONFIG)))
-    stream = (spark.readStream.format("parquet").schema(LEDGER_SCHEMA)
-              .option("pathGlobFilter", "status_log.parquet").load(folder))
-    _finish(compact_ledger(stream, ledger, f"{run}/work", f"{run}/checkpoint", LEDGER_CONFIG))
+    _finish(compact_ledger(_status_stream(spark, folder), ledger, f"{run}/work", f"{run}/checkpoint", LEDGER_CONFIG))
     return (spark.read.schema(f"{LEDGER_SCHEMA}, {LEDGER_CONFIG.bucket_column} int").parquet(ledger)
             .select("hash", "status", "batch_no", "written_at"))
 
@@ -77,3 +89,16 @@ SELECT batch_no, count(*) AS deliveries, count(*) FILTER (WHERE NOT valid) AS ma
        count(DISTINCT message_id) AS messages, max(received_at) AS last_received_at
 FROM deliveries GROUP BY batch_no
 """
+
+# Both streams have passed a deadline when the slower one has, less a day for late events.
+STREAM_OVERDUE_REQUESTS_SQL = f"""
+WITH RECURSIVE {PARSED_DELIVERIES_CTE},
+sent AS (SELECT DISTINCT Hash AS hash, sent_at::DATE AS day FROM valid_requests WHERE Hash IS NOT NULL),
+finals AS (SELECT hash, written_at FROM status_log WHERE status IN ('SUCESSO', 'FALHA')),
+passed AS (SELECT least((SELECT max(sent_at) FROM valid_requests WHERE Hash IS NOT NULL), (SELECT max(written_at) FROM finals)) - INTERVAL 1 DAY AS until),
+lives AS (SELECT hash, min(day) AS sent_on FROM sent GROUP BY hash
+          UNION ALL SELECT l.hash, min(s.day) FROM lives l JOIN sent s ON s.hash = l.hash AND s.day > l.sent_on + 15 GROUP BY l.hash)
+SELECT hash, sent_on, sent_on + 15 AS due_on FROM lives l
+WHERE sent_on + 16 < (SELECT until FROM passed)
+  AND NOT EXISTS (SELECT 1 FROM finals f WHERE f.hash = l.hash AND f.written_at::DATE BETWEEN l.sent_on AND l.sent_on + 15)
+"""
