@@ -5,7 +5,9 @@ white space) is found without regular expressions.  Each character's kind
 stands for a function from reader state to reader state; composing functions is
 associative, so the state before every character comes from a blocked prefix
 scan over arrays.  The pieces are then merged pair by pair, lowest rank first,
-and remembered, since corpora repeat their words.
+and remembered, since corpora repeat their words.  Where each piece begins, in
+the text and among the ids, can be kept, so that any part of a text is decoded
+from its own ids alone.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redacta.llm import codepoints
@@ -111,11 +114,13 @@ def piece_starts(points: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_lookup(begins, state << 4 | kinds))
 
 
-def encode_pieces(texts: list[str], coded: Callable[[list[str]], list[bytes]], width: int) -> list[bytes]:
+def encode_pieces(texts: list[str], coded: Callable[[list[str]], list[bytes]], width: int,
+                  places: list[tuple[np.ndarray, np.ndarray]] | None = None) -> list[bytes]:
     """Each text's ids, ``width`` bytes an id; ``coded`` gives those of a list of different pieces.
 
     Equal pieces are found by their 64-bit hashes, coded once, and spread over
-    the texts by array operations.
+    the texts by array operations.  A list given as ``places`` receives, for each text, the
+    character and the id at which each of its pieces begins.
     """
     joined = "\0" + "\0".join(texts)
     points = codepoints.code_points(joined).copy()
@@ -137,7 +142,10 @@ def encode_pieces(texts: list[str], coded: Callable[[list[str]], list[bytes]], w
     each = sizes[which]
     upto = np.append(0, np.cumsum(each))
     out = table[np.repeat(offsets[which] - upto[:-1], each) + np.arange(upto[-1])]
-    cuts = upto[np.searchsorted(starts, marks)].tolist()
+    bounds = np.searchsorted(starts, marks)
+    cuts = upto[bounds].tolist()
+    if places is not None:
+        places += [(starts[a + 1:b] - mark - 1, upto[a + 1:b] - cut) for a, b, mark, cut in zip(bounds, bounds[1:], marks, cuts)]
     return [out[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
@@ -195,8 +203,8 @@ class Vocabulary:
                 heapq.heappush(heap, (r, h, len(parts[h]) + len(parts[i])))
         return [ranks[p] for p in parts if p is not None]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str], places: list[tuple[np.ndarray, np.ndarray]] | None = None) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; ``places`` as in ``encode_pieces``."""
         def coded(words: list[str]) -> list[bytes]:
             known = self.known
             if len(known) > CACHED_PIECES:
@@ -207,7 +215,7 @@ class Vocabulary:
                     ids[i] = known[word] = array("I", self.merge(word.encode())).tobytes()
             return ids
 
-        return encode_pieces(texts, coded, 4)
+        return encode_pieces(texts, coded, 4, places)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -231,12 +239,14 @@ def text_groups(texts: list[str], chars: int = BATCH_CHARS) -> Iterator[list[str
         yield group
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False,
+           with_offsets: bool = False) -> DataFrame:
     """``doc_id, n_tokens, ids`` per row; ``ids`` is binary, 4 little-endian bytes an id.
 
     A null text counts as empty and has no ids.  Ids may be null or repeat;
     every row is encoded by itself.  ``with_decoded`` adds what ``decode`` would, without a second
-    worker for each task.  Other columns are ignored.  The rank file
+    worker for each task.  ``with_offsets`` adds ``piece_chars`` and ``piece_ids``, the character and the id
+    at which each piece begins, for ``decode_part``.  Other columns are ignored.  The rank file
     is read on the driver and broadcast (its size is fixed, about 1 MB).
     """
     bound_text_batches(docs.sparkSession)
@@ -249,11 +259,15 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
             texts = [t or "" for t in batch.column(1).to_pylist()]
             at = 0
             for group in text_groups(texts):
-                ids = words.encode(group)
+                places = [] if with_offsets else None
+                ids = words.encode(group, places)
                 out = {"doc_id": batch.column(0).slice(at, len(ids)), "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
                        "ids": pa.array(ids, pa.binary())}
                 if with_decoded:
                     out["decoded"] = pa.array(list(map(words.decode, ids)), pa.binary())
+                if with_offsets:
+                    for i, name in enumerate(("piece_chars", "piece_ids")):
+                        out[name] = pa.array([p[i] for p in places], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_pydict(out)
                 at += len(ids)
             release_memory()
@@ -261,16 +275,47 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
         release_memory()
 
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, ids binary" + ", decoded binary" * with_decoded)
+        run, "doc_id bigint, n_tokens bigint, ids binary" + ", decoded binary" * with_decoded
+        + ", piece_chars array<int>, piece_ids array<int>" * with_offsets)
 
 
-def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """The frame of ``encode`` with a further binary column ``decoded``, the text's UTF-8 bytes."""
+def _decoded(spark: SparkSession, ranks_path: str, ids: Column) -> Column:
     with open(ranks_path, "rb") as file:
-        lines = encoded.sparkSession.sparkContext.broadcast(file.read())
+        lines = spark.sparkContext.broadcast(file.read())
 
     @F.pandas_udf("binary")
-    def run(ids):
-        return ids.map(vocabulary(lines.value).decode)
+    def run(ids: pd.Series) -> pd.Series:
+        return ids.map(vocabulary(lines.value).decode, na_action="ignore")
+
+    return run(ids)
+
+
+def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """The frame of ``encode`` with a further binary column ``decoded``, the text's UTF-8 bytes."""
+    return encoded.withColumn("decoded", _decoded(encoded.sparkSession, ranks_path, F.col("ids")))
 
-    return encoded.withColumn("decoded", run("ids"))
+
+def ids_between(start: Column, end: Column) -> Column:
+    """``from_id, to_id, from_char``: the ids whose pieces cover the characters from ``start`` up to ``end``.
+
+    Reads the columns that ``encode`` adds with ``with_offsets``.  Places count from 0, ``end`` is exclusive.
+    """
+    first = F.greatest(F.size(F.filter("piece_chars", lambda c: c <= start)), F.lit(1)) - 1
+    after = F.size(F.filter("piece_chars", lambda c: c < end))
+    return F.struct(F.coalesce(F.get("piece_ids", first), F.lit(0)).alias("from_id"),
+                    F.coalesce(F.get("piece_ids", after).cast("bigint"), F.col("n_tokens")).alias("to_id"),
+                    F.coalesce(F.get("piece_chars", first), F.lit(0)).alias("from_char"))
+
+
+def decode_part(encoded: DataFrame, ranks_path: str, start: Column, end: Column) -> DataFrame:
+    """The frame of ``encode`` with offsets and a string column ``part``, the text from ``start`` up to ``end``.
+
+    Only the ids of the pieces that hold these characters are decoded.  Places
+    outside the text are cut off, an empty range gives an empty string, and a null place gives null.
+    """
+    low, high = F.when(start < 0, 0).otherwise(start).cast("int"), end.cast("int")
+    found = ids_between(low, high)
+    wanted = F.when(low < high, F.substring("ids", found["from_id"] * 4 + 1, ((found["to_id"] - found["from_id"]) * 4).cast("int"))).when(
+        low >= high, F.lit(b""))
+    text = _decoded(encoded.sparkSession, ranks_path, wanted).cast("string")
+    return encoded.withColumn("part", F.substring(text, low - found["from_char"] + 1, F.greatest(high - low, F.lit(0))))
