@@ -8,7 +8,7 @@ from redacta import workspace
 from redacta.plans.drain import LEDGER_CONFIG
 from redacta.queries.common import buckets_of, client_view, records, requests
 from redacta.queries.oracle import PARSED_DELIVERIES_CTE
-from redacta.sources.tables import BUCKETS_FILE, write_bucketed
+from redacta.sources.tables import BUCKETS_FILE, stream_source, write_bucketed
 from redacta.streaming.changes import (
     APPLIED_AT, APPLIED_SEQ, change_stream, mask_requested, stream_changes, with_bookkeeping,
 )
@@ -33,7 +33,8 @@ def _stream_changes(spark: SparkSession, folder: str, erase: bool, files_per_bat
     table = f"{run}/clients"
     write_bucketed(mask_requested(with_bookkeeping(records(spark, folder)), subjects), table,
                    buckets=buckets_of(spark, folder, "pii_records"))
-    stream = change_stream(spark, folder, files_per_batch, file_glob="pii_changes.parquet")
+    path, files = stream_source(spark, folder, "pii_changes")
+    stream = change_stream(spark, path, files_per_batch, file_glob=files)
     try:
         _finish(stream_changes(stream, table, f"{run}/work", f"{run}/checkpoint", subjects))
     finally:
@@ -54,20 +55,24 @@ def stream_changes_with_erasure(spark: SparkSession, folder: str) -> DataFrame:
 def stream_queue_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Per receive batch: deliveries, malformed bodies, messages and last receive time."""
     run = workspace.new_run_dir(spark, "queue-monitor")
-    stream = request_stream(spark, folder, file_glob="request_messages.parquet")
-    _finish(monitor_queue(stream, f"{run}/summary", f"{run}/checkpoint"))
+    _finish(monitor_queue(_delivery_stream(spark, folder), f"{run}/summary", f"{run}/checkpoint"))
     return intake_summary(spark, f"{run}/summary")
 
 
+def _delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
+    path, files = stream_source(spark, folder, "request_messages")
+    return request_stream(spark, path, file_glob=files)
+
+
 def _status_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.readStream.format("parquet").schema(LEDGER_SCHEMA)
-            .option("pathGlobFilter", "status_log.parquet").load(folder))
+    path, files = stream_source(spark, folder, "status_log")
+    return request_stream(spark, path, schema=LEDGER_SCHEMA, file_glob=files)
 
 
 def stream_overdue_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests without a final status 15 days after they were sent, found while queue and ledger stream in."""
     run = workspace.new_run_dir(spark, "overdue")
-    alarms = overdue_requests(request_stream(spark, folder, file_glob="request_messages.parquet"), _status_stream(spark, folder))
+    alarms = overdue_requests(_delivery_stream(spark, folder), _status_stream(spark, folder))
     _finish(write_overdue(alarms, f"{run}/alarms", f"{run}/checkpoint"))
     return spark.read.schema(OVERDUE_SCHEMA).parquet(f"{run}/alarms")
 
