@@ -6,28 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redacta.llm.common import stored
-
-
-def _to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
-    """Point each node's neighbours at the smallest node among them and itself.
-
-    ``edges`` holds (a, b) with b < a.  With ``both_ways`` every neighbour
-    larger than the node is moved, otherwise the smaller ones and the node.
-    Only minima are grouped, so a node with very many links stays cheap.
-    """
-    if both_ways:
-        links = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = links.groupBy("a").agg(F.min("b").alias("low")).select(
-            F.col("a").alias("node"), F.least("a", "low").alias("low"))
-        moved = (links.join(lowest, F.col("a") == F.col("node")).where("b > a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")))
-    else:
-        lowest = edges.groupBy("a").agg(F.min("b").alias("low")).withColumnRenamed("a", "node")
-        moved = (edges.join(lowest, F.col("a") == F.col("node"))
-                 .select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("low").alias("b")),
-                                           F.struct("a", F.col("low").alias("b")))).alias("e"))
-                 .select("e.*"))
-    return moved.where("a != b").distinct()
+from redacta.operators.linkage import to_smallest
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -47,4 +26,4 @@ def components(edges: DataFrame) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 current.select("b", "b").distinct())
         seen = (count, digest)
-        current = stored(_to_smallest(_to_smallest(current, True), False), "edges")
+        current = stored(to_smallest(to_smallest(current, True), False), "edges")

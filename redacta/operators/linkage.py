@@ -1,16 +1,12 @@
 """Connected components of records linked through shared identifier values.
 
-Records and identifier values form a bipartite graph (an edge per record and
-value it holds).  Components are found by iterated min-label propagation:
-each value takes the least label of its records, each record the least label
-of its values, and a pointer-jumping step (a record adopts its label's label)
-shortens long chains so the number of rounds grows with the logarithm of
-the chain length rather than with it.  Every round's labels are
-checkpointed to cut lineage, and the loop stops when no label changes.
-
-No pairs of records are built: a value shared by a third of the table costs
-one aggregate entry, not a quadratic number of edges, and its join partition
-is split by adaptive skew handling.
+Each record is linked with the least record that holds the same value, so no pairs of
+records are built, and values that only one record holds cost nothing further.  The links are then rewired
+until every record points straight at the least one of its component, which takes a number of passes
+that grows with the logarithm of the longest chain.  Every pass is stored to cut lineage.
+
+A value shared by a third of the table costs one aggregate entry, and its join partition is split by
+adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -18,6 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from redacta import workspace
+
+
+def to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
+    """Point each node's neighbours at the smallest node among them and itself.
+
+    ``edges`` holds (a, b) with b < a.  With ``both_ways`` every neighbour
+    larger than the node is moved, otherwise the smaller ones and the node.
+    Only minima are grouped, so a node with very many links stays cheap.
+    """
+    if both_ways:
+        links = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = links.groupBy("a").agg(F.min("b").alias("low")).select(
+            F.col("a").alias("node"), F.least("a", "low").alias("low"))
+        moved = (links.join(lowest, F.col("a") == F.col("node")).where("b > a")
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")))
+    else:
+        lowest = edges.groupBy("a").agg(F.min("b").alias("low")).withColumnRenamed("a", "node")
+        moved = (edges.join(lowest, F.col("a") == F.col("node"))
+                 .select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("low").alias("b")),
+                                           F.struct("a", F.col("low").alias("b")))).alias("e"))
+                 .select("e.*"))
+    return moved.where("a != b").distinct()
+
+
+def _stored(links: DataFrame) -> DataFrame:
+    path = workspace.new_run_dir(links.sparkSession, "links")
+    links.write.parquet(path)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "token_id",
                          value: str = "link") -> DataFrame:
@@ -26,22 +52,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "token_
     ``nodes`` holds every node once; ``edges`` holds ``(node, value)`` pairs.
     Nodes without edges form their own component.
     """
-    edges = edges.select(node, value).distinct().checkpoint()
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
-    while True:  # labels only ever decrease, so this ends
-        value_min = (edges.join(labels, node).groupBy(value).agg(F.min("label").alias("vmin")))
-        offered = (edges.join(value_min, value).groupBy(node).agg(F.min("vmin").alias("offer")))
-        step = (labels.join(offered, node, "left")
-                .select(node, F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")))
-        parents = step.select(F.col(node).alias("_p"), F.col("label").alias("_pl"))
-        jumped = (step.join(parents, step["label"] == parents["_p"], "left")
-                  .select(node, F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), node)
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    shared = edges.groupBy(value).agg(F.min(node).alias("b"), F.max(node).alias("_last")).filter("b != _last").drop("_last")
+    links = _stored(edges.join(shared, value).select(F.col(node).alias("a"), "b").filter("a != b").distinct())
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
+            break
+        seen = state
+        links = _stored(to_smallest(to_smallest(links, True), False))
+    found = links.select(F.col("a").alias(node), F.col("b").alias("component"))
+    return nodes.select(node).join(found, node, "left").select(node, F.coalesce("component", node).alias("component"))
 
 
 def component_sizes(components: DataFrame, component: str = "component") -> DataFrame:

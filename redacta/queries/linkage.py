@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from redacta import workspace
 from redacta.config import DEFAULT_CONFIG
-from redacta.functions.identifiers import keyed_digest, normal_card_id, plain_text, with_normal_subject
+from redacta.functions.identifiers import link_digest, normal_card_id, plain_text, with_normal_subject
 from redacta.operators.linkage import component_sizes, connected_components
 from redacta.operators.persons import probable_persons
 from redacta.queries.common import records, requests
@@ -23,7 +23,7 @@ def _link_edges(recs: DataFrame) -> DataFrame:
     by_card = (recs.select("token_id", normal_card_id("rg").alias("normal_rg"))
                .filter(F.col("normal_rg").isNotNull())
                .select("token_id", F.concat(F.lit("r:"), F.col("normal_rg")).alias("link")))
-    return by_subject.unionByName(by_card).select("token_id", keyed_digest(F.col("link"), secrets.token_hex(32)).alias("link"))
+    return by_subject.unionByName(by_card).select("token_id", link_digest(F.col("link"), secrets.token_hex(32)).alias("link"))
 
 
 def components_of(spark: SparkSession, recs: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def probable_same_person(spark: SparkSession, folder: str, least: float = 0.95)
     said = {"name": F.when(F.length(name) > 0, name), "birthday": F.col("birthday").cast("string"),
             "place": F.when(F.col("zip_code").isNotNull(), place)}
     path = f"{workspace.new_run_dir(spark, 'persons')}/said"  # digests: only their equality counts
-    recs.select("token_id", *[keyed_digest(value, key).alias(c) for c, value in said.items()]).write.parquet(path)
+    recs.select("token_id", *[link_digest(value, key).alias(c) for c, value in said.items()]).write.parquet(path)
     persons = probable_persons(spark.read.parquet(path), list(said), least=least)
     linked = components_of(spark, recs.join(persons.select("token_id"), "token_id", "left_semi")).withColumnRenamed("component", "linked")
     rows = persons.join(linked, "token_id")
