@@ -93,7 +93,7 @@ def probable_persons(records: DataFrame, columns: Sequence[str], key: str = "tok
             odds = odds * F.when(F.col(f"_known_{c}") < F.col("_size"), 1.0).otherwise(float((1 - agree[i]) / max(1 - chance[i], 1e-9)))
         sure = block.withColumn("probability", odds / (1 + odds)).where(F.col("probability") >= least)
         links.append(records.join(sure.select(*own, "probability"), list(own)).select(
-            key, F.sha2(F.to_json(F.struct(*own)), 256).alias("link"), "probability"))
+            key, F.substring(F.unhex(F.sha2(F.to_json(F.struct(*own)), 256)), 1, 16).alias("link"), "probability"))
     edges = links[0]
     for more in links[1:]:
         edges = edges.unionByName(more)
