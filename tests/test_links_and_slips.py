@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from redacta import workspace
 from redacta.functions.identifiers import link_digest
 from redacta.operators.linkage import connected_components
+from redacta.operators.slips import SLIPS, meant
 
 
 def test_only_shared_values_are_stored_as_links(spark):
@@ -22,3 +23,13 @@ def test_only_shared_values_are_stored_as_links(spark):
 def test_link_digests_take_16_bytes(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string").select(link_digest(F.col("v"), "made-up key").alias("d")).collect()
     assert rows[0].d == rows[1].d != rows[2].d and rows[3].d is None and {len(r.d) for r in rows[:3]} == {16}
+
+
+def test_each_identifier_one_slip_away_is_named_once(spark):
+    made = ["1123456789", "11122233344", "112345678901"]  # made-up identifiers with 10, 11 and 12 digits
+    rows = spark.createDataFrame([(d,) for d in made], "digits string").select("digits", meant(F.col("digits")).alias("m")).collect()
+    for digits, found in rows:
+        texts = [m.padded for m in found]
+        assert len(texts) == len(set(texts)) and digits.zfill(11) not in texts
+    slips = {m.padded: SLIPS[m.slip] for m in rows[0].m}
+    assert (slips["91123456789"], slips["10123456789"], slips["11923456789"]) == ("wrong", "swapped", "missing")
