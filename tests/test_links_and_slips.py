@@ -10,13 +10,12 @@ from redacta.operators.linkage import connected_components
 from redacta.operators.slips import SLIPS, meant
 
 
-def test_only_shared_values_are_stored_as_links(spark):
-    root = f"{workspace.work_root(spark)}/redacta"
-    before = set(workspace.subfolders(spark, root))
+def test_only_shared_values_are_stored_as_links(spark, scratch, monkeypatch):
+    monkeypatch.setattr(workspace, "work_root", lambda spark: scratch)
     edges = spark.createDataFrame([(f"t{i}", f"v{i}") for i in range(50)] + [("t1", "x"), ("t2", "x"), ("t3", "v2"), ("t2", "x")], "token_id string, link string")
     found = connected_components(edges.select("token_id").distinct(), edges).filter("component != token_id").collect()
     assert sorted(map(tuple, found)) == [("t2", "t1"), ("t3", "t1")]
-    stored = [spark.read.parquet(f"{root}/{name}").count() for name in set(workspace.subfolders(spark, root)) - before]
+    stored = [spark.read.parquet(f"{scratch}/redacta/{name}").count() for name in workspace.subfolders(spark, f"{scratch}/redacta")]
     assert stored and max(stored) == 2
 
 
