@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from redacta.config import DEFAULT_CONFIG
 from redacta.operators.upsert import write_back
-from redacta.sources.tables import write_bucketed
+from redacta.plans.erasure import mask_in_place
+from redacta.sources.tables import BUCKETS_FILE, buckets_for_bytes, write_bucketed
+from redacta.workspace import write_text
 
 
 def _files(table: str) -> int:
@@ -29,3 +31,22 @@ def test_large_buckets_are_written_by_several_tasks(spark, scratch):
         spark.conf.unset(size)
     stored = spark.read.parquet(table)
     assert (stored.count(), stored.filter("name = upper(name)").select("token_id").distinct().count()) == (20000, 20000)
+
+
+def test_masking_a_few_records_rewrites_the_files_side_by_side(spark, scratch):
+    config, table = replace(DEFAULT_CONFIG, buckets=1, string_columns=("ssn",)), f"{scratch}/clients"
+    rows = spark.range(0, 400, 1, 4).select(F.concat(F.lit("t"), "id").alias("token_id"), F.col("id").cast("string").alias("ssn"))
+    rows.withColumn(config.bucket_column, F.lit(0)).write.partitionBy(config.bucket_column).parquet(table)
+    write_text(spark, f"{table}/{BUCKETS_FILE}", "1")
+    matched = f"{scratch}/matched"
+    spark.createDataFrame([("t7", 0, False)], f"token_id string, {config.bucket_column} int, was_erased boolean").write.parquet(matched)
+    assert _files(table) == 4
+    mask_in_place(spark, table, spark.read.parquet(matched), config.bucket_column, f"{scratch}/work", config, small=True)
+    assert _files(table) == 4  # one task a file, where a shuffle would have brought all rows into one
+    stored = {r["token_id"]: r["ssn"] for r in spark.read.parquet(table).collect()}
+    assert stored == {f"t{i}": "null" if i == 7 else str(i) for i in range(400)}
+
+
+def test_small_tables_get_several_buckets():
+    mb = 1 << 20
+    assert [buckets_for_bytes(n * mb) for n in (0, 6, 60, 600, 6400)] == [1, 1, 8, 16, 100]
