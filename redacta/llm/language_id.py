@@ -114,7 +114,8 @@ def language_of(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     def run(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return run(text.cast("string"))
+    # Otherwise a filter on the result makes Spark predict every text twice, in two workers for each task.
+    return run.asNondeterministic()(text.cast("string"))
 
 
 def identify(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
