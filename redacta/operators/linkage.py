@@ -5,8 +5,9 @@ records are built, and values that only one record holds cost nothing further.
 until every record points straight at the least one of its component, which takes a number of passes
 that grows with the logarithm of the longest chain.  Every pass is stored to cut lineage.
 
-A value shared by a third of the table costs one aggregate entry, and its join partition is split by
-adaptive skew handling.
+A value that two records share gives their link at once.  Only values with more records are looked up in
+the table again, by a broadcast as long as they are few; otherwise the join shuffles, and the partition of a value
+shared by a third of the table is split by adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from redacta import workspace
 
+#: Values with their least record that a broadcast may hold: some 50 MB.
+BROADCAST_VALUES = 500_000
+
 
 def to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Point each node's neighbours at the smallest node among them and itself.
@@ -45,15 +49,17 @@ def _stored(links: DataFrame) -> DataFrame:
     return links.sparkSession.read.schema(links.schema).parquet(path)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "token_id",
-                         value: str = "link") -> DataFrame:
-    """``(node, component)`` with ``component`` the least node id of its component.
+def links_to_least(edges: DataFrame, node: str = "token_id", value: str = "link") -> DataFrame:
+    """``(node, component)`` for every node but the least of each component, which is its ``component``.
 
-    ``nodes`` holds every node once; ``edges`` holds ``(node, value)`` pairs.
-    Nodes without edges form their own component.
+    ``edges`` holds ``(node, value)`` pairs; nodes that share a value are linked, NULL values link none.
     """
-    shared = edges.groupBy(value).agg(F.min(node).alias("b"), F.max(node).alias("_last")).filter("b != _last").drop("_last")
-    links = _stored(edges.join(shared, value).select(F.col(node).alias("a"), "b").filter("a != b").distinct())
+    edges = edges.filter(F.col(value).isNotNull())
+    shared = _stored(edges.groupBy(value).agg(F.min(node).alias("b"), F.max(node).alias("a"), F.count("*").alias("n")).filter("a != b"))
+    larger = shared.filter("n > 2").select(value, "b")
+    larger = F.broadcast(larger) if larger.count() <= BROADCAST_VALUES else larger
+    links = _stored(shared.filter("n = 2").select("a", "b").union(
+        edges.join(larger, value).select(F.col(node).alias("a"), "b").filter("a != b")).distinct())
     seen = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -61,9 +67,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "token_
             break
         seen = state
         links = _stored(to_smallest(to_smallest(links, True), False))
-    found = links.select(F.col("a").alias(node), F.col("b").alias("component"))
+    return links.select(F.col("a").alias(node), F.col("b").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "token_id",
+                         value: str = "link") -> DataFrame:
+    """``(node, component)`` with ``component`` the least node id of its component.
+
+    ``nodes`` holds every node once; ``edges`` holds ``(node, value)`` pairs.
+    Nodes without edges form their own component.
+    """
+    found = links_to_least(edges, node, value)
     return nodes.select(node).join(found, node, "left").select(node, F.coalesce("component", node).alias("component"))
 
 
-def component_sizes(components: DataFrame, component: str = "component") -> DataFrame:
-    return components.groupBy(component).agg(F.count(F.lit(1)).alias("size"))
+def component_sizes(links: DataFrame, component: str = "component") -> DataFrame:
+    """Nodes per component of two or more, from what ``links_to_least`` returns."""
+    return links.groupBy(component).agg((F.count(F.lit(1)) + 1).alias("size"))

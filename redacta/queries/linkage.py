@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from redacta import workspace
 from redacta.config import DEFAULT_CONFIG
 from redacta.functions.identifiers import link_digest, normal_card_id, plain_text, with_normal_subject
-from redacta.operators.linkage import component_sizes, connected_components
+from redacta.operators.linkage import component_sizes, connected_components, links_to_least
 from redacta.operators.persons import probable_persons
 from redacta.queries.common import records, requests
 
@@ -43,14 +43,15 @@ def erasure_scope_with_links(spark: SparkSession, folder: str) -> DataFrame:
     reqs = (requests(spark, folder)
             .filter(F.col("ssn").isNotNull() & (F.col("ssn") != DEFAULT_CONFIG.sentinel))
             .select("receipt_handle", "Hash", "ssn"))
-    comps = components_of(spark, recs)
-    sizes = component_sizes(comps)
+    workspace.work_root(spark)
+    links = links_to_least(_link_edges(recs))
     wanted = reqs.select("ssn").distinct()
     direct = recs.select("token_id", "ssn").join(wanted, "ssn", "left_semi")
-    per_component = (direct.join(comps, "token_id").groupBy("ssn", "component")
+    per_component = (direct.join(links, "token_id", "left").groupBy("ssn", F.coalesce("component", "token_id").alias("component"))
                      .agg(F.count(F.lit(1)).alias("_direct")))
-    scope = (per_component.join(sizes, "component").groupBy("ssn")
-             .agg(F.sum("_direct").alias("direct_records"), F.sum("size").alias("linked_records")))
+    # A record without links is a component of its own.
+    scope = (per_component.join(component_sizes(links), "component", "left").groupBy("ssn")
+             .agg(F.sum("_direct").alias("direct_records"), F.sum(F.coalesce("size", F.lit(1))).alias("linked_records")))
     zero = F.lit(0).cast("bigint")
     return (reqs.join(scope, "ssn", "left")
             .select("receipt_handle", "Hash",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from redacta import workspace
 from redacta.functions.identifiers import link_digest
+from redacta.operators import linkage
 from redacta.operators.linkage import connected_components
 from redacta.operators.slips import SLIPS, meant
 
@@ -19,6 +20,20 @@ def test_only_shared_values_are_stored_as_links(spark, scratch, monkeypatch):
     assert stored and max(stored) == 2
 
 
+def test_links_of_few_shared_values_do_not_shuffle_the_table_again(spark, monkeypatch):
+    plans, store, size = [], linkage._stored, "spark.sql.autoBroadcastJoinThreshold"
+    monkeypatch.setattr(linkage, "_stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df))
+    rows = [(f"t{i}", f"v{i}") for i in range(30)] + [("t4", "v3"), ("t5", "x"), ("t6", "x"), ("t7", "x"), ("t3", "x"), ("t8", None), ("t9", None)]
+    edges = spark.createDataFrame(rows, "token_id string, link string")
+    spark.conf.set(size, "-1")
+    try:
+        found = connected_components(edges.select("token_id").distinct(), edges).filter("component != token_id").collect()
+    finally:
+        spark.conf.unset(size)
+    assert sorted(map(tuple, found)) == [(f"t{i}", "t3") for i in (4, 5, 6, 7)]
+    assert not any("SortMergeJoin" in plan for plan in plans[:2])
+
+
 def test_link_digests_take_16_bytes(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string").select(link_digest(F.col("v"), "made-up key").alias("d")).collect()
     assert rows[0].d == rows[1].d != rows[2].d and rows[3].d is None and {len(r.d) for r in rows[:3]} == {16}
