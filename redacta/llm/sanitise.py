@@ -150,4 +150,8 @@ def span_text(spans: Column) -> Column:
 
 def counts(spans: Column) -> list[Column]:
     """``n_email, n_ip, n_card, n_phone``."""
-    return [F.size(F.filter(spans, lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{k}") for i, k in enumerate(PATTERNS)]
+    def of_kind(number: int) -> Column:
+        # Spark gives a function of two parameters the position too, so the number must not be one.
+        return F.size(F.filter(spans, lambda s: s["kind"] == number)).cast("bigint")
+
+    return [of_kind(i).alias(f"n_{k}") for i, k in enumerate(PATTERNS)]
